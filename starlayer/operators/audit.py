@@ -1,0 +1,18 @@
+"""Row counting that rides along with the work instead of re-running it."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
+
+
+def counted(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
+    """Attach a row counter to ``df``. The count is filled in by whatever action next runs a plan
+    that contains the returned DataFrame (typically the table write), so counting costs no extra
+    pass over the data. Read it with ``observation.get["rows"]`` after that action."""
+    obs = Observation(name)
+    return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
+
+
+def rows_of(obs: Observation) -> int:
+    return int(obs.get.get("rows", 0))
