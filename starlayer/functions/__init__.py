@@ -1,6 +1,14 @@
 """Column expressions shared by every layer."""
 
-from starlayer.functions.calendar import date_of, month_of, weekday_of, year_of
+from starlayer.functions.calendar import (
+    date_of,
+    days_between,
+    month_of,
+    month_start,
+    seconds_between,
+    weekday_of,
+    year_of,
+)
 from starlayer.functions.geo import haversine_km
 from starlayer.functions.money import cents, exact_sum, is_finite
 from starlayer.functions.parsing import parse_double, parse_int, parse_timestamp
@@ -16,17 +24,20 @@ from starlayer.functions.text import (
 __all__ = [
     "cents",
     "date_of",
+    "days_between",
     "exact_sum",
     "fold_accents",
     "haversine_km",
     "is_finite",
     "lower_text",
     "month_of",
+    "month_start",
     "normalize_city",
     "normalize_message",
     "parse_double",
     "parse_int",
     "parse_timestamp",
+    "seconds_between",
     "trim_spaces",
     "weekday_of",
     "words",

@@ -197,7 +197,10 @@ customer_person AS (
 
 def over_model(select: str) -> str:
     """A full statement: the silver and gold CTEs, then ``select``."""
-    return f"WITH {SILVER_CTES},{GOLD_CTES}\n{select}"
+    body = select.lstrip()
+    if body[:4].upper() == "WITH":
+        return f"WITH {SILVER_CTES},{GOLD_CTES},\n{body[4:].lstrip()}"
+    return f"WITH {SILVER_CTES},{GOLD_CTES}\n{body}"
 
 
 SILVER_ORDERS_SQL = over_model("SELECT * FROM silver_orders")
