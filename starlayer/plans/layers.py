@@ -110,3 +110,21 @@ def zip_locations(model: Commerce) -> DataFrame:
 def sales_rollup(model: Commerce) -> DataFrame:
     """Item count and revenue by purchase year, month and product category (lazy; not written)."""
     return G.sales_rollup(model.gold("fact_sales"), model.gold("dim_products"))
+
+
+def quality_report(spark: SparkSession, source_root: str) -> DataFrame:
+    """Rule violations of the raw tables, written as ``reports/quality_report`` and read back."""
+    from starlayer.plans.quality import quality_report_of
+
+    lake = source_lake(spark, source_root)
+    lake.write("reports", "quality_report", quality_report_of(Commerce(spark, source_root)))
+    return lake.read("reports", "quality_report")
+
+
+def reject_quarantine(spark: SparkSession, source_root: str) -> DataFrame:
+    """Raw rows that silver cleaning removes, with the reason, written beside silver and read back."""
+    from starlayer.plans.quality import reject_quarantine_of
+
+    lake = source_lake(spark, source_root)
+    lake.write("quarantine", "silver_rejects", reject_quarantine_of(Commerce(spark, source_root)))
+    return lake.read("quarantine", "silver_rejects")
