@@ -142,6 +142,20 @@ def build_gold(spark: SparkSession, lake: Lake, source: Lake | None = None) -> D
     return spark.createDataFrame(write_gold_tables(model, lake), "table_name string, rows_written bigint")
 
 
+def write_partitioned_fact(fact: DataFrame, lake: Lake, layer: str, table: str) -> str:
+    """Write a fact with ``year`` and ``month`` columns partitioned by them, replacing the table.
+    Returns the table path; reading it back gives the same rows and columns."""
+    path = lake.path(layer, table)
+    balanced = fact.hint("rebalance", "year", "month")
+    balanced.write.mode("overwrite").partitionBy("year", "month").format(lake.fmt).save(path)
+    return path
+
+
+def read_partitioned_fact(lake: Lake, layer: str, table: str, columns: list[str]) -> DataFrame:
+    """Read a table written by :func:`write_partitioned_fact` with its original column order."""
+    return lake.read(layer, table).select(*columns)
+
+
 COMMITS = "_commits"
 
 

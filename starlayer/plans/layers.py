@@ -9,6 +9,7 @@ writes log rows read, rows before the key step and rows out, counted during the
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starlayer.operators.audit import counted
 from starlayer.plans import gold as G
@@ -128,3 +129,17 @@ def reject_quarantine(spark: SparkSession, source_root: str) -> DataFrame:
     lake = source_lake(spark, source_root)
     lake.write("quarantine", "silver_rejects", reject_quarantine_of(Commerce(spark, source_root)))
     return lake.read("quarantine", "silver_rejects")
+
+
+def fact_sales_partitioned_write(spark: SparkSession, source_root: str) -> DataFrame:
+    """Write the sales fact partitioned by year and month; return rows per partition.
+
+    The rows are rebalanced on (year, month) before the write, which lets adaptive execution split a
+    heavy month across several writers and merge light ones, instead of one task per month or one
+    file per month per task. NULL year and month land in their own (default) partition."""
+    from starlayer.plans.jobs import write_partitioned_fact
+
+    lake = source_lake(spark, source_root)
+    path = write_partitioned_fact(Commerce(spark, source_root).gold("fact_sales"), lake, "gold", "fact_sales_by_month")
+    written = spark.read.parquet(path)
+    return written.groupBy("year", "month").agg(F.count(F.lit(1)).alias("n_rows"))

@@ -233,3 +233,6 @@ SALES_ROLLUP_SQL = over_model(
 FROM fact_sales f LEFT JOIN dim_products p ON f.product_id = p.product_id
 GROUP BY f.year, f.month, p.category"""
 )
+FACT_SALES_PARTITIONED_WRITE_SQL = over_model(
+    "SELECT year, month, count(*) AS n_rows FROM fact_sales GROUP BY year, month"
+)

@@ -5,32 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starlayer.sources.csv import read_csv
 from starlayer.spec import TableSpec
 
-# CSV reading that keeps exports intact: header names, every column text, '"' both quotes and escapes
-# itself (doubled quotes), an empty unquoted field is NULL. multiLine is set per table, because a
-# multi-line file cannot be split across tasks.
-CSV_READ_OPTIONS = {
-    "header": "true",
-    "inferSchema": "false",
-    "quote": '"',
-    "escape": '"',
-    "mode": "PERMISSIVE",
-}
-
 
 def raw_path(root: str, spec: TableSpec, fmt: str) -> str:
     return f"{root.rstrip('/')}/{spec.name}.{fmt}"
 
 
-def read_csv(spark: SparkSession, path: str, multiline: bool = False, schema: str | None = None) -> DataFrame:
-    """Read CSV text with a header; every column a nullable string, names from the header."""
-    reader = spark.read.options(**CSV_READ_OPTIONS).option("multiLine", str(multiline).lower())
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.csv(path)
-
-
 def as_text(df: DataFrame) -> DataFrame:
     """Every column as a nullable string, names and order unchanged."""
     return df.select(*[F.col(f"`{c}`").cast("string").alias(c) for c in df.columns])
