@@ -198,6 +198,8 @@ customer_person AS (
 def over_model(select: str) -> str:
     """A full statement: the silver and gold CTEs, then ``select``."""
     body = select.lstrip()
+    if body[:14].upper() == "WITH RECURSIVE":
+        return f"WITH RECURSIVE {SILVER_CTES},{GOLD_CTES},\n{body[14:].lstrip()}"
     if body[:4].upper() == "WITH":
         return f"WITH {SILVER_CTES},{GOLD_CTES},\n{body[4:].lstrip()}"
     return f"WITH {SILVER_CTES},{GOLD_CTES}\n{body}"

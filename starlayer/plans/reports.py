@@ -726,3 +726,27 @@ def city_spelling_variants(m: Commerce) -> DataFrame:
     return cells.groupBy(normalize_city("city").alias("city_norm")).agg(
         F.count_distinct("city").alias("n_spellings"), F.count(F.lit(1)).alias("n_rows")
     )
+
+
+# --- identity ------------------------------------------------------------------------------------
+
+
+@over_sources
+def customer_identity_components(m: Commerce) -> DataFrame:
+    """Person ids that are the same buyer: linked when they share a customer id, or when one order
+    id appears under customer ids of both; groups are connected components of these links."""
+    from starlayer.operators.graph import connected_components, star_edges
+    from starlayer.sources.workdir import shared_dir
+
+    shared_dir(m.spark)
+    customers = m.silver("customers").select("customer_id", F.col("customer_unique_id").alias("person"))
+    order_persons = (
+        m.silver("order_headers").select("order_id", "customer_id").join(customers, "customer_id").select("order_id", "person")
+    )
+    edges = star_edges(customers, "customer_id", "person").unionByName(star_edges(order_persons, "order_id", "person"))
+    nodes = customers.select(F.col("person").alias("node"))
+    components = connected_components(nodes, edges)
+    sizes = components.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
+    return components.join(sizes, "component").select(
+        F.col("node").alias("customer_unique_id"), F.col("component").alias("component_id"), "component_size"
+    )

@@ -370,3 +370,21 @@ FROM (SELECT customer_city AS city FROM customers UNION ALL SELECT seller_city F
       UNION ALL SELECT geolocation_city FROM geolocation) c
 WHERE city IS NOT NULL GROUP BY 1"""
 )
+
+CUSTOMER_IDENTITY_COMPONENTS_SQL = over_model(
+    """WITH RECURSIVE
+person_links AS (
+  SELECT a.customer_unique_id AS x, b.customer_unique_id AS y
+  FROM silver_customers a JOIN silver_customers b ON a.customer_id = b.customer_id
+  UNION
+  SELECT ca.customer_unique_id, cb.customer_unique_id
+  FROM silver_orders oa JOIN silver_orders ob ON oa.order_id = ob.order_id
+  JOIN silver_customers ca ON ca.customer_id = oa.customer_id
+  JOIN silver_customers cb ON cb.customer_id = ob.customer_id),
+reach(x, y) AS (
+  SELECT x, y FROM person_links
+  UNION
+  SELECT r.x, l.y FROM reach r JOIN person_links l ON r.y = l.x)
+SELECT x AS customer_unique_id, min(y) AS component_id, count(DISTINCT y) AS component_size
+FROM reach GROUP BY x"""
+)

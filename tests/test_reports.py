@@ -41,6 +41,7 @@ NAMES = [
     "duplicate_review_texts",
     "untranslated_categories",
     "city_spelling_variants",
+    "customer_identity_components",
 ]
 
 
