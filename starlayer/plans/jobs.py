@@ -1,8 +1,9 @@
 """Layer jobs: land raw sources in bronze, rebuild silver, rebuild gold, or all three.
 
 Every job writes whole tables (overwrite), so a rerun never appends, and returns one row per table
-written with its row count. Counts come from observations attached to the written plans, so no table
-is scanned a second time to count it.
+written with its row count. Written Parquet tables are counted from their file footers, which reads
+no column data; rows before the key step come from a count over the prepared rows, which Catalyst
+prunes to the few columns the filters need.
 
 ``full_refresh`` adds all-or-nothing publication on top of plain Parquet: it writes the 24 tables into
 a fresh run folder and, only when all of them succeeded, appends the run id to a commit log. Readers
@@ -19,7 +20,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starlayer.operators.audit import counted, rows_of
 from starlayer.operators.cleaning import enforce_key
 from starlayer.plans.commerce import GOLD_TABLES, Commerce
 from starlayer.plans.silver import SILVER_BY_NAME, SILVER_TABLES
@@ -49,26 +49,21 @@ def ingest_bronze(spark: SparkSession, source_root: str, lake: Lake, source_form
     rows = []
     for spec in RAW_TABLES:
         try:
-            df, obs = counted(read_raw(spark, source_root, spec, source_format), f"bronze_{spec.name}")
-            lake.write("bronze", spec.name, df)
+            lake.write("bronze", spec.name, read_raw(spark, source_root, spec, source_format))
+            rows.append((spec.name, lake.count("bronze", spec.name)))
         except Exception:
             log.exception("bronze ingest failed at %s", spec.name)
             raise
-        rows.append((spec.name, rows_of(obs)))
         log.info("bronze %s: %d rows", spec.name, rows[-1][1])
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
 
 
 def write_silver_table(model: Commerce, lake: Lake, name: str, layer: str = "silver") -> SilverAudit:
-    """Clean one table from ``model``'s raw tables and write it, counting rows read, rows before the
-    key step and rows out during that one write."""
+    """Clean one table from ``model``'s raw tables and write it; count rows read, rows before the
+    key step and rows out."""
     table = SILVER_BY_NAME[name]
-    raw = {n: model.raw(n) for n in table.inputs}
-    raw[name], o_read = counted(raw[name], f"read_{name}")
-    before, o_before = counted(table.prepare(*[raw[n] for n in table.inputs]), f"before_{name}")
-    out, o_out = counted(enforce_key(before, table.spec.key), f"out_{name}")
-    lake.write(layer, name, out)
-    audit = SilverAudit(name, rows_of(o_read), rows_of(o_before), rows_of(o_out))
+    lake.write(layer, name, enforce_key(model.prepared(name), table.spec.key))
+    audit = SilverAudit(name, model.raw(name).count(), model.prepared(name).count(), lake.count(layer, name))
     log.info(
         "silver %s: read %d, before key %d, out %d, dropped by key step %d",
         name,
@@ -125,12 +120,11 @@ def write_gold_tables(model: Commerce, lake: Lake, layer: str = "gold") -> list[
     out = []
     for name in GOLD_TABLES:
         try:
-            df, obs = counted(model.gold(name), f"gold_{name}")
-            lake.write(layer, name, df)
+            lake.write(layer, name, model.gold(name))
+            out.append((name, lake.count(layer, name)))
         except Exception:
             log.exception("gold build failed at %s", name)
             raise
-        out.append((name, rows_of(obs)))
         log.info("gold %s: %d rows", name, out[-1][1])
     return out
 

@@ -3,7 +3,7 @@
 Each function takes ``(spark, source_root)``: it cleans or models the raw tables under
 ``source_root``, writes the result to that source folder's lake (under the session's shared
 ``spark.checkpoint.dir``), replacing any earlier version, and returns the written table. Silver
-writes log rows read, rows before the key step and rows out, counted during the write itself.
+writes log rows read, rows before the key step and rows out.
 """
 
 from __future__ import annotations
@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starlayer.operators.audit import counted
 from starlayer.plans import gold as G
 from starlayer.plans.commerce import Commerce, over_sources
 from starlayer.plans.jobs import write_silver_table
@@ -32,8 +31,7 @@ def _publish_silver(spark: SparkSession, source_root: str, name: str) -> DataFra
 
 def _publish_gold(spark: SparkSession, source_root: str, name: str) -> DataFrame:
     lake = source_lake(spark, source_root)
-    df, _ = counted(Commerce(spark, source_root).gold(name), f"gold_{name}")
-    lake.write("gold", name, df)
+    lake.write("gold", name, Commerce(spark, source_root).gold(name))
     return lake.read("gold", name)
 
 

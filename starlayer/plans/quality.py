@@ -33,8 +33,7 @@ def row_audit(m: Commerce) -> DataFrame:
     The key step keeps exactly one row per distinct non-NULL key (per distinct complete row for
     keyless tables), and SQL's ``count(DISTINCT ...)`` skips rows with a NULL in any argument, so
     rows out come from the same aggregation as rows before the key: no deduplication runs. Each
-    table costs one count of the raw rows and one aggregation of its prepared rows; the writing jobs
-    get the same figures for free from observations instead."""
+    table costs one count of the raw rows and one aggregation of its prepared rows."""
     rows = []
     for table in SILVER_TABLES:
         prepared = m.prepared(table.name)

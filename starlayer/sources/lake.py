@@ -27,6 +27,11 @@ class Lake:
     def read(self, layer: str, table: str) -> DataFrame:
         return self.spark.read.format(self.fmt).load(self.path(layer, table))
 
+    def count(self, layer: str, table: str) -> int:
+        """Rows of a stored table. For Parquet Spark answers this from the file footers without
+        reading any column data."""
+        return self.read(layer, table).count()
+
     def write(
         self,
         layer: str,
