@@ -11,6 +11,7 @@ written to a lake (:meth:`Commerce.from_lake`).
 from __future__ import annotations
 
 import functools
+import threading
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,6 +40,7 @@ class Commerce:
         self.silver_lake = silver_lake
         self.silver_layer = silver_layer
         self._cache: dict[tuple[str, str], DataFrame] = {}
+        self._lock = threading.RLock()
 
     @classmethod
     def from_lake(cls, lake: Lake, layer: str = "silver") -> Commerce:
@@ -47,9 +49,10 @@ class Commerce:
 
     def _memo(self, layer: str, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         key = (layer, name)
-        if key not in self._cache:
-            self._cache[key] = build()
-        return self._cache[key]
+        with self._lock:
+            if key not in self._cache:
+                self._cache[key] = build()
+            return self._cache[key]
 
     def raw(self, name: str) -> DataFrame:
         spec = spec_of(name)

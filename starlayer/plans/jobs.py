@@ -15,7 +15,10 @@ from __future__ import annotations
 
 import logging
 import uuid
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +33,31 @@ from starlayer.sources.workdir import shared_dir
 
 log = logging.getLogger(__name__)
 
+R = TypeVar("R")
+
+# Tables of one layer are independent, so their writes run as concurrent Spark jobs: small tables do
+# not wait behind large ones and the cluster stays busy between stages.
+PARALLEL_TABLES = 4
+
+
+def run_in_order(tasks: Sequence[tuple[str, Callable[[], R]]], what: str, workers: int = PARALLEL_TABLES) -> list[R]:
+    """Run independent table tasks concurrently and return their results in the given order.
+
+    The first failure, in that order, is logged and raised, and tasks not yet started are
+    cancelled, so a failed layer stops as soon as its error is known."""
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        futures = [(name, pool.submit(task)) for name, task in tasks]
+        results = []
+        for i, (name, future) in enumerate(futures):
+            try:
+                results.append(future.result())
+            except Exception:
+                for _, pending in futures[i + 1 :]:
+                    pending.cancel()
+                log.exception("%s failed at %s", what, name)
+                raise
+        return results
+
 
 @dataclass(frozen=True)
 class SilverAudit:
@@ -46,15 +74,17 @@ class SilverAudit:
 def ingest_bronze(spark: SparkSession, source_root: str, lake: Lake, source_format: str = "csv") -> DataFrame:
     """Land each raw source unchanged (header names, all text, repeats and NULLs kept, no added
     columns) as ``bronze/<table>``. Returns ``table_name, row_count``."""
-    rows = []
-    for spec in RAW_TABLES:
-        try:
+
+    def land(spec):
+        def task() -> tuple[str, int]:
             lake.write("bronze", spec.name, read_raw(spark, source_root, spec, source_format))
-            rows.append((spec.name, lake.count("bronze", spec.name)))
-        except Exception:
-            log.exception("bronze ingest failed at %s", spec.name)
-            raise
-        log.info("bronze %s: %d rows", spec.name, rows[-1][1])
+            count = lake.count("bronze", spec.name)
+            log.info("bronze %s: %d rows", spec.name, count)
+            return spec.name, count
+
+        return spec.name, task
+
+    rows = run_in_order([land(spec) for spec in RAW_TABLES], "bronze ingest")
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
 
 
@@ -90,13 +120,11 @@ def build_silver(spark: SparkSession, lake: Lake, source: Lake | None = None) ->
     """
     bronze = source or lake
     model = _BronzeModel(spark, bronze)
-    audits = []
     for table in SILVER_TABLES:
-        try:
-            audits.append(write_silver_table(model, lake, table.name))
-        except Exception:
-            log.exception("silver build failed at %s", table.name)
-            raise
+        for name in table.inputs:
+            model.raw(name)
+    tasks = [(t.name, (lambda n=t.name: write_silver_table(model, lake, n))) for t in SILVER_TABLES]
+    audits = run_in_order(tasks, "silver build")
     lake.write("audit", "silver", _audit_frame(spark, audits))
     return spark.createDataFrame([(a.table_name, a.rows_out) for a in audits], "table_name string, rows_written bigint")
 
@@ -117,16 +145,16 @@ def write_gold_tables(model: Commerce, lake: Lake, layer: str = "gold") -> list[
     the shared checkpoint folder, and used by both location dimensions."""
     shared_dir(model.spark)
     model.use_zip_locations(model.zip_locations().checkpoint(eager=True))
-    out = []
+
+    def build(name: str) -> tuple[str, int]:
+        lake.write(layer, name, model.gold(name))
+        count = lake.count(layer, name)
+        log.info("gold %s: %d rows", name, count)
+        return name, count
+
     for name in GOLD_TABLES:
-        try:
-            lake.write(layer, name, model.gold(name))
-            out.append((name, lake.count(layer, name)))
-        except Exception:
-            log.exception("gold build failed at %s", name)
-            raise
-        log.info("gold %s: %d rows", name, out[-1][1])
-    return out
+        model.gold(name)
+    return run_in_order([(n, (lambda n=n: build(n))) for n in GOLD_TABLES], "gold build")
 
 
 def build_gold(spark: SparkSession, lake: Lake, source: Lake | None = None) -> DataFrame:
