@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from starlayer.functions import cents, date_of, month_of, weekday_of, year_of
 from starlayer.operators.aggregates import group_representative
+from starlayer.operators.joins import enrich_with_location, header_detail_join
 
 DIM_PRODUCTS_COLUMNS = (
     "product_id",
@@ -72,10 +73,9 @@ def dim_products(silver_products: DataFrame) -> DataFrame:
 
 def _with_location(df: DataFrame, zip_column: str, zips: DataFrame) -> DataFrame:
     """Left join on the exact zip text; the row count is preserved because ``zips`` has one row per
-    zip. The zip table is bounded by the number of distinct prefixes; Spark broadcasts it when its
-    measured size is under the broadcast threshold and sort-merges otherwise, with skew splitting
-    for hot zips."""
-    return df.join(zips, df[zip_column] == zips["zip_code"], "left").drop(zips["zip_code"])
+    zip. The zip table is bounded by the number of distinct prefixes, so it is normally broadcast,
+    but only when its measured size allows."""
+    return enrich_with_location(df, zip_column, zips)
 
 
 def dim_customers(silver_customers: DataFrame, zips: DataFrame) -> DataFrame:
@@ -108,7 +108,7 @@ def fact_sales(silver_orders: DataFrame, silver_items: DataFrame) -> DataFrame:
     """One row per order item joined to its order (inner): orphan items and orders without items
     drop out, every status stays, and an order under two customer ids gives its items twice."""
     items = silver_items.drop("shipping_limit_date")
-    joined = items.join(silver_orders, "order_id", "inner")
+    joined = header_detail_join(items, silver_orders, "order_id")
     ts = F.col("order_purchase_timestamp")
     return joined.withColumns(
         {

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlayer.operators.cleaning import enforce_key
+from starlayer.plans import schemas
 from starlayer.plans.commerce import GOLD_TABLES, Commerce
 from starlayer.plans.silver import SILVER_BY_NAME, SILVER_TABLES
 from starlayer.plans.tables import RAW_TABLES
@@ -92,7 +93,7 @@ def write_silver_table(model: Commerce, lake: Lake, name: str, layer: str = "sil
     """Clean one table from ``model``'s raw tables and write it; count rows read, rows before the
     key step and rows out."""
     table = SILVER_BY_NAME[name]
-    lake.write(layer, name, enforce_key(model.prepared(name), table.spec.key))
+    lake.write(layer, name, enforce_key(model.prepared(name), table.spec.key), schema=schemas.SILVER[name])
     audit = SilverAudit(name, model.raw(name).count(), model.prepared(name).count(), lake.count(layer, name))
     log.info(
         "silver %s: read %d, before key %d, out %d, dropped by key step %d",
@@ -147,7 +148,7 @@ def write_gold_tables(model: Commerce, lake: Lake, layer: str = "gold") -> list[
     model.use_zip_locations(model.zip_locations().checkpoint(eager=True))
 
     def build(name: str) -> tuple[str, int]:
-        lake.write(layer, name, model.gold(name))
+        lake.write(layer, name, model.gold(name), schema=schemas.GOLD[name])
         count = lake.count(layer, name)
         log.info("gold %s: %d rows", name, count)
         return name, count

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlayer.plans import gold as G
+from starlayer.plans import schemas
 from starlayer.plans.commerce import Commerce, over_sources
 from starlayer.plans.jobs import write_silver_table
 from starlayer.sources.lake import Lake
@@ -31,7 +32,7 @@ def _publish_silver(spark: SparkSession, source_root: str, name: str) -> DataFra
 
 def _publish_gold(spark: SparkSession, source_root: str, name: str) -> DataFrame:
     lake = source_lake(spark, source_root)
-    lake.write("gold", name, Commerce(spark, source_root).gold(name))
+    lake.write("gold", name, Commerce(spark, source_root).gold(name), schema=schemas.GOLD[name])
     return lake.read("gold", name)
 
 

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from starlayer.functions import normalize_city, parse_double, parse_int, parse_timestamp
 from starlayer.operators.cleaning import enforce_key, filter_id_format, filter_non_negative
+from starlayer.operators.joins import lookup_join
 from starlayer.plans import tables as T
 from starlayer.spec import TableSpec
 
@@ -60,7 +61,7 @@ def prepare_products(products: DataFrame, translation: DataFrame) -> DataFrame:
         F.col("product_category_name").alias("__category_pt"),
         F.col("product_category_name_english").alias("category"),
     )
-    joined = products.join(names, products["product_category_name"] == names["__category_pt"], "left")
+    joined = lookup_join(products, names, "product_category_name", "__category_pt")
     return joined.select(
         "product_id",
         "category",

@@ -5,6 +5,20 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+
+class SchemaMismatchError(ValueError):
+    """A table about to be written does not have its declared columns and types."""
+
+
+def check_schema(df: DataFrame, declared: str, table: str) -> None:
+    """Raise unless ``df`` has exactly the declared column names, order and types (nullability is
+    not compared)."""
+    want = [(f.name, f.dataType.simpleString()) for f in StructType.fromDDL(declared).fields]
+    got = [(f.name, f.dataType.simpleString()) for f in df.schema.fields]
+    if want != got:
+        raise SchemaMismatchError(f"{table}: expected {want}, got {got}")
 
 
 class Lake:
@@ -38,7 +52,12 @@ class Lake:
         table: str,
         df: DataFrame,
         partition_by: Sequence[str] | None = None,
+        schema: str | None = None,
     ) -> str:
+        """Replace ``layer/table`` with ``df``; with ``schema`` (DDL), refuse a frame whose columns
+        or types differ from it, before anything is written."""
+        if schema is not None:
+            check_schema(df, schema, f"{layer}/{table}")
         path = self.path(layer, table)
         writer = df.write.format(self.fmt).mode("overwrite")
         if partition_by:

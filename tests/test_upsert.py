@@ -67,3 +67,16 @@ def test_upsert_silver_is_idempotent(spark, tmp_path):
     again = incremental.upsert_silver(lake, "order_headers", batch).collect()
     assert sorted(again) == sorted(merged)
     assert {r.change for r in lake.read("silver", "order_headers_changes").collect()} == {"unchanged"}
+
+
+def test_lake_refuses_an_undeclared_schema(spark, tmp_path):
+    import pytest
+
+    from starlayer.sources.lake import SchemaMismatchError
+
+    lake = Lake(spark, str(tmp_path))
+    df = spark.createDataFrame([("a", 1)], "k string, v int")
+    with pytest.raises(SchemaMismatchError):
+        lake.write("silver", "t", df, schema="k string, v string")
+    lake.write("silver", "t", df, schema="k string, v int")
+    assert lake.count("silver", "t") == 1
