@@ -1,7 +1,7 @@
-"""Reference SQL (DuckDB dialect) for the silver and gold tables, over the raw tables as views.
+"""Cross-check SQL (DuckDB dialect) for the silver and gold tables, over the raw tables as views.
 
 These state what the Spark code computes in a second, independent form; tests run both and compare.
-The CTE blocks are shared by the reference SQL of the reports (see ``reports_sql``).
+The CTE blocks are shared by the cross-check SQL of the reports (see ``reports_sql``).
 """
 
 from __future__ import annotations

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the data quality views, over the raw tables as views."""
+"""Cross-check SQL (DuckDB dialect) for the data quality views, over the raw tables as views."""
 
 from __future__ import annotations
 

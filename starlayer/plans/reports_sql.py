@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the reports, over the raw tables as views.
+"""Cross-check SQL (DuckDB dialect) for the reports, over the raw tables as views.
 
 Built on the silver and gold CTEs of ``model_sql``; each statement is written from the report's
 definition, independently of the Spark code, and tests compare the two.

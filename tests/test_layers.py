@@ -1,4 +1,4 @@
-"""Silver and gold tables against their reference SQL, on clean and on odd inputs."""
+"""Silver and gold tables against their cross-check SQL in DuckDB, on clean and on odd inputs."""
 
 from __future__ import annotations
 
@@ -31,6 +31,21 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
-def test_matches_reference_sql(spark, data_dir, folder, query, sql):
+def test_matches_duckdb_sql(spark, data_dir, folder, query, sql):
     src = f"{data_dir}/{folder}"
     assert_matches(query(spark, src), src, sql)
+
+
+def test_partitioned_fact_reads_back_whole(spark, data_dir):
+    from starlayer.plans.commerce import Commerce
+    from starlayer.plans.gold import FACT_SALES_COLUMNS
+
+    src = f"{data_dir}/odd"
+    counts = layers.fact_sales_partitioned_write(spark, src)
+    lake = layers.source_lake(spark, src)
+    written = lake.read("gold", "fact_sales_by_month").select(*FACT_SALES_COLUMNS)
+    fact = Commerce(spark, src).gold("fact_sales")
+    assert written.schema.simpleString() == fact.schema.simpleString()
+    assert written.exceptAll(fact).count() == 0 and fact.exceptAll(written).count() == 0
+    assert counts.agg({"n_rows": "sum"}).first()[0] == fact.count()
+    assert counts.where("year IS NULL").count() == 1

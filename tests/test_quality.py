@@ -1,4 +1,4 @@
-"""Data quality views against their reference SQL, plus the laws they promise."""
+"""Data quality views against their cross-check SQL in DuckDB, plus the laws they promise."""
 
 from __future__ import annotations
 
@@ -20,7 +20,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
-def test_matches_reference_sql(spark, data_dir, folder, query, sql):
+def test_matches_duckdb_sql(spark, data_dir, folder, query, sql):
     src = f"{data_dir}/{folder}"
     assert_matches(query(spark, src), src, sql)
 

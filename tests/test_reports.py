@@ -1,4 +1,4 @@
-"""Reports against their reference SQL, in a session zone with daylight saving time."""
+"""Reports against their cross-check SQL in DuckDB, in a session zone with daylight saving time."""
 
 from __future__ import annotations
 
@@ -55,7 +55,7 @@ def dst_spark(spark):
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", NAMES)
-def test_matches_reference_sql(dst_spark, data_dir, folder, name):
+def test_matches_duckdb_sql(dst_spark, data_dir, folder, name):
     src = f"{data_dir}/{folder}"
     sql = getattr(reports_sql, f"{name.upper()}_SQL")
     assert_matches(getattr(reports, name)(dst_spark, src), src, sql)
