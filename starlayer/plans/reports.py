@@ -32,6 +32,7 @@ from starlayer.functions import (
     words,
 )
 from starlayer.functions.geo import haversine_km
+from starlayer.operators.joins import header_detail_join
 from starlayer.operators.quantiles import exact_percentiles
 from starlayer.plans.commerce import Commerce, over_sources
 
@@ -750,3 +751,55 @@ def customer_identity_components(m: Commerce) -> DataFrame:
     return components.join(sizes, "component").select(
         F.col("node").alias("customer_unique_id"), F.col("component").alias("component_id"), "component_size"
     )
+
+
+# --- reporting cube and seller handover ----------------------------------------------------------
+
+
+@over_sources
+def sales_by_state_category_rollup(m: Commerce) -> DataFrame:
+    """Items and revenue by purchase year, month, customer state and category, with subtotals for
+    (year, month, state), (year, month), (year) and the grand total.
+
+    ``grouping_level`` tells subtotal rows from groups whose key is NULL: it is SQL's
+    ``grouping_id`` (bit set for each rolled-up column, year the highest bit). The facts are reduced
+    to (year, month, state, product) before the category join, and the rollup itself aggregates
+    partially before its shuffle."""
+    states = customer_states(m.silver("customers"))
+    per_product = (
+        m.gold("fact_sales")
+        .join(states, "customer_id", "left")
+        .groupBy("year", "month", "state", "product_id")
+        .agg(F.count(F.lit(1)).alias("n_items"), F.sum(cents("price")).alias("revenue"))
+    )
+    cats = m.gold("dim_products").select("product_id", "category")
+    joined = per_product.join(cats, "product_id", "left")
+    return joined.rollup("year", "month", "state", "category").agg(
+        F.grouping_id().cast("int").alias("grouping_level"),
+        F.sum("n_items").cast("bigint").alias("n_items"),
+        F.sum("revenue").cast("double").alias("revenue"),
+    )
+
+
+@over_sources
+def seller_delivery_sla(m: Commerce) -> DataFrame:
+    """Per seller and purchase month: items whose order was handed to the carrier, and the share
+    handed over after the item's shipping limit. The export records the handover per order, so
+    every item of an order shares its order's handover time."""
+    orders = m.silver("order_headers").select(
+        "order_id", "order_purchase_timestamp", "order_delivered_carrier_date"
+    )
+    items = m.silver("order_items").select("order_id", "seller_id", "shipping_limit_date")
+    joined = header_detail_join(items, orders, "order_id").where(
+        F.col("seller_id").isNotNull()
+        & F.col("order_purchase_timestamp").isNotNull()
+        & F.col("order_delivered_carrier_date").isNotNull()
+        & F.col("shipping_limit_date").isNotNull()
+    )
+    late = (F.col("order_delivered_carrier_date") > F.col("shipping_limit_date")).cast("int")
+    per_month = joined.groupBy(
+        "seller_id",
+        F.year("order_purchase_timestamp").alias("year"),
+        F.month("order_purchase_timestamp").alias("month"),
+    ).agg(F.count(F.lit(1)).alias("n_items"), F.sum(late).cast("bigint").alias("n_late_handover"))
+    return per_month.withColumn("late_handover_share", F.col("n_late_handover") / F.col("n_items"))

@@ -388,3 +388,27 @@ reach(x, y) AS (
 SELECT x AS customer_unique_id, min(y) AS component_id, count(DISTINCT y) AS component_size
 FROM reach GROUP BY x"""
 )
+
+SALES_BY_STATE_CATEGORY_ROLLUP_SQL = over_model(
+    """SELECT f.year, f.month, s.state, p.category,
+  CAST(grouping_id(f.year, f.month, s.state, p.category) AS INTEGER) AS grouping_level,
+  count(*) AS n_items,
+  CAST(sum(CASE WHEN isfinite(f.price) THEN CAST(f.price AS DECIMAL(28,2)) END) AS DOUBLE) AS revenue
+FROM fact_sales f
+LEFT JOIN customer_state s ON f.customer_id = s.customer_id
+LEFT JOIN dim_products p ON f.product_id = p.product_id
+GROUP BY ROLLUP (f.year, f.month, s.state, p.category)"""
+)
+
+SELLER_DELIVERY_SLA_SQL = over_model(
+    """SELECT i.seller_id, CAST(year(o.order_purchase_timestamp) AS INTEGER) AS year,
+  CAST(month(o.order_purchase_timestamp) AS INTEGER) AS month, count(*) AS n_items,
+  CAST(sum(CASE WHEN o.order_delivered_carrier_date > i.shipping_limit_date THEN 1 ELSE 0 END) AS BIGINT)
+    AS n_late_handover,
+  sum(CASE WHEN o.order_delivered_carrier_date > i.shipping_limit_date THEN 1 ELSE 0 END) / count(*)
+    AS late_handover_share
+FROM silver_order_items i JOIN silver_orders o ON i.order_id = o.order_id
+WHERE i.seller_id IS NOT NULL AND o.order_purchase_timestamp IS NOT NULL
+  AND o.order_delivered_carrier_date IS NOT NULL AND i.shipping_limit_date IS NOT NULL
+GROUP BY 1, 2, 3"""
+)

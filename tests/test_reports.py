@@ -42,6 +42,8 @@ NAMES = [
     "untranslated_categories",
     "city_spelling_variants",
     "customer_identity_components",
+    "sales_by_state_category_rollup",
+    "seller_delivery_sla",
 ]
 
 
