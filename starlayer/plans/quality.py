@@ -74,9 +74,16 @@ def source_schema_check(spark: SparkSession, source_root: str, fmt: str = "parqu
     """Compare each raw source's columns with the expected ones. Only schemas are read.
 
     With ``strict`` (the default) a missing column fails the run, after logging the whole report."""
-    rows: list[tuple] = []
-    for spec in T.RAW_TABLES:
-        rows += schema_report(read_raw(spark, source_root, spec, fmt), spec.name, spec.columns)
+    from starlayer.plans.jobs import run_in_order
+
+    reports = run_in_order(
+        [
+            (spec.name, (lambda spec=spec: schema_report(read_raw(spark, source_root, spec, fmt), spec.name, spec.columns)))
+            for spec in T.RAW_TABLES
+        ],
+        "schema check",
+    )
+    rows: list[tuple] = [r for report in reports for r in report]
     missing = [r for r in rows if r[2] == "missing"]
     if missing:
         log.error("missing source columns: %s", missing)
@@ -195,12 +202,16 @@ def _duplicate_keys(name: str, raw: DataFrame) -> DataFrame:
 
 
 def _orphan_rows(m: Commerce) -> list[DataFrame]:
+    """Child rows whose key has no silver parent. Child rows are counted per key value first, so the
+    anti join and the final sum see one row per distinct value, not one per raw row."""
     parts = []
     for child, ccol, parent, pcol in REFERENCES:
-        rows = m.raw(child).where(F.col(ccol).isNotNull()).select(F.col(ccol).alias("k"))
+        per_key = (
+            m.raw(child).where(F.col(ccol).isNotNull()).groupBy(F.col(ccol).alias("k")).agg(F.count(F.lit(1)).alias("n"))
+        )
         parents = m.silver(parent).select(F.col(pcol).alias("k"))
         parts.append(
-            rows.join(parents, "k", "left_anti").agg(F.count(F.lit(1)).alias("violations")).select(
+            per_key.join(parents, "k", "left_anti").agg(F.coalesce(F.sum("n"), F.lit(0)).alias("violations")).select(
                 F.lit(child).alias("table_name"),
                 F.lit("orphan").alias("rule"),
                 F.lit(ccol).alias("column_name"),
