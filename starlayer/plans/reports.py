@@ -278,25 +278,13 @@ def price_outliers(m: Commerce) -> DataFrame:
 
 @over_sources
 def product_pair_counts(m: Commerce) -> DataFrame:
-    """Pairs of products bought in the same order, kept when at least two orders hold both.
+    """Pairs of products bought in the same order, kept when at least two orders hold both
+    (``operators.pairs``: bounded work per order, however large an order is)."""
+    from starlayer.operators.pairs import pair_counts
 
-    A product bought in a single order cannot be in such a pair, so those are removed before the
-    pairs are formed; the pairs are then counted with a partially aggregated group-by."""
-    baskets = (
-        m.gold("fact_sales")
-        .where(F.col("product_id").isNotNull())
-        .select("order_id", "product_id")
-        .distinct()
-    )
-    repeat = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("n")).where("n >= 2").select("product_id")
-    kept = baskets.join(repeat, "product_id", "left_semi")
-    a = kept.select("order_id", F.col("product_id").alias("product_a"))
-    b = kept.select("order_id", F.col("product_id").alias("product_b"))
-    pairs = a.join(b, "order_id").where(F.col("product_a") < F.col("product_b"))
-    return (
-        pairs.groupBy("product_a", "product_b")
-        .agg(F.count(F.lit(1)).alias("n_orders"))
-        .where(F.col("n_orders") >= 2)
+    baskets = m.gold("fact_sales").select(F.col("order_id").alias("basket"), F.col("product_id").alias("item"))
+    return pair_counts(baskets).select(
+        F.col("item_a").alias("product_a"), F.col("item_b").alias("product_b"), F.col("n_baskets").alias("n_orders")
     )
 
 
