@@ -10,11 +10,11 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlayer.functions import normalize_city, parse_double, parse_int, parse_timestamp
-from starlayer.operators.cleaning import HEX32_PATTERN, tiebreak_order
+from starlayer.operators.cleaning import HEX32_PATTERN
 from starlayer.plans import tables as T
 from starlayer.plans.commerce import Commerce, over_sources
 from starlayer.plans.silver import ORDER_TIMES, PRODUCT_MEASURES, SILVER_TABLES
@@ -240,12 +240,21 @@ QUARANTINED = ("order_headers", "order_items", "order_payments", "order_reviews"
 
 def rejects_of(m: Commerce, name: str) -> DataFrame:
     """Every raw row of ``name`` that silver drops, once per occurrence, with the first reason:
-    ``bad_value``, ``bad_id``, ``null_key`` or ``duplicate`` (lost the key's tie-break)."""
+    ``bad_value``, ``bad_id``, ``null_key`` or ``duplicate`` (lost the key's tie-break).
+
+    The winner of each key is found with a partially aggregated ``min`` over the row ordered as the
+    silver tie-break (parsed columns ascending, NULLs last), then by the raw text, so the raw row
+    kept is always the same one. Losers are the rows that differ from their key's winner; exact
+    copies of the winner are counted and all but one re-emitted. No key's rows are ever gathered
+    into one task."""
     spec = T.spec_of(name)
     raw = m.raw(name)
     raw_map = F.create_map(*[x for c in spec.columns for x in (F.lit(c), F.col(c))])
-    # Same parse as the silver prepare step, but rows failing its filter are tagged, not dropped.
-    parsed = raw.select(raw_map.alias("__raw"), *[_parsed(name, c).alias(c) for c in spec.columns])
+    parsed = raw.select(
+        raw_map.alias("__raw"),
+        *[F.col(c).alias(f"__raw_{c}") for c in spec.columns],
+        *[_parsed(name, c).alias(c) for c in spec.columns],
+    )
     reason = F.lit(None).cast("string")
     if name == "order_items":
         reason = F.when(~F.coalesce(F.col("price") >= 0, F.lit(False)), "bad_value")
@@ -259,14 +268,23 @@ def rejects_of(m: Commerce, name: str) -> DataFrame:
         null_key = c if null_key is None else null_key | c
     reason = F.coalesce(reason, F.when(null_key, "null_key"))
     tagged = parsed.withColumn("__reason", reason)
-    rejected = tagged.where(F.col("__reason").isNotNull())
-    candidates = tagged.where(F.col("__reason").isNull()).drop("__reason")
-    order = tiebreak_order(candidates.drop("__raw"), spec.key)
-    w = Window.partitionBy(*spec.key).orderBy(*order)
-    losers = candidates.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") > 1)
-    out = rejected.select(F.col("__reason").alias("reason"), "__raw").unionByName(
-        losers.select(F.lit("duplicate").alias("reason"), "__raw")
+    rejected = tagged.where(F.col("__reason").isNotNull()).select(F.col("__reason").alias("reason"), "__raw")
+
+    candidates = tagged.where(F.col("__reason").isNull())
+    order_cols = [c for c in spec.columns if c not in set(spec.key)] + [f"__raw_{c}" for c in spec.columns]
+    rank = F.struct(*[x for c in order_cols for x in (F.col(c).isNull().alias(f"n_{c}"), F.col(c).alias(f"v_{c}"))])
+    ranked = candidates.withColumn("__rank", rank)
+    winners = ranked.groupBy(*spec.key).agg(F.min("__rank").alias("__best"))
+    judged = ranked.join(winners, list(spec.key))
+    losers = judged.where(F.col("__rank") != F.col("__best")).select(F.lit("duplicate").alias("reason"), "__raw")
+    copies = (
+        judged.where(F.col("__rank") == F.col("__best"))
+        .groupBy(*spec.key, "__rank")
+        .agg(F.count(F.lit(1)).alias("__n"), F.first("__raw").alias("__raw"))
+        .where(F.col("__n") > 1)
+        .select(F.lit("duplicate").alias("reason"), F.explode(F.array_repeat("__raw", (F.col("__n") - 1).cast("int"))).alias("__raw"))
     )
+    out = rejected.unionByName(losers).unionByName(copies)
     return out.select(F.lit(name).alias("table_name"), "reason", F.col("__raw").alias("raw"))
 
 

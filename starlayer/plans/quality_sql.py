@@ -190,12 +190,12 @@ def _rejects(t: str) -> str:
     typed = ", ".join(f"{parsers[c](c) if c in parsers else c} AS p_{c}" for c in cols)
     keys = _KEYS[t]
     null_key = " OR ".join(f"p_{k} IS NULL" for k in keys)
-    others = ", ".join(f"p_{c} NULLS LAST" for c in cols if c not in keys)
+    others = ", ".join([f"p_{c} NULLS LAST" for c in cols if c not in keys] + [f"{c} NULLS LAST" for c in cols])
     return f"""SELECT '{t}' AS table_name, reason, raw FROM (
   SELECT raw, coalesce(r0, CASE WHEN {null_key} THEN 'null_key' END,
     CASE WHEN row_number() OVER (PARTITION BY {', '.join('p_' + k for k in keys)},
       (coalesce(r0, CASE WHEN {null_key} THEN 'null_key' END) IS NULL) ORDER BY {others}) > 1 THEN 'duplicate' END) AS reason
-  FROM (SELECT *, {first} AS r0 FROM (SELECT {_raw_map(cols)} AS raw, {typed} FROM {t}) a) b) c
+  FROM (SELECT *, {first} AS r0 FROM (SELECT {_raw_map(cols)} AS raw, {typed}, {", ".join(cols)} FROM {t}) a) b) c
 WHERE reason IS NOT NULL"""
 
 
