@@ -244,9 +244,9 @@ def rejects_of(m: Commerce, name: str) -> DataFrame:
 
     The winner of each key is found with a partially aggregated ``min`` over the row ordered as the
     silver tie-break (parsed columns ascending, NULLs last), then by the raw text, so the raw row
-    kept is always the same one. Losers are the rows that differ from their key's winner; exact
-    copies of the winner are counted and all but one re-emitted. No key's rows are ever gathered
-    into one task."""
+    kept is always the same one. Identical rows are first collapsed into counted variants (partial
+    aggregation), each key's winning variant is the smallest, and every other occurrence is
+    re-emitted as a duplicate. No key's rows are ever gathered into one task."""
     spec = T.spec_of(name)
     raw = m.raw(name)
     raw_map = F.create_map(*[x for c in spec.columns for x in (F.lit(c), F.col(c))])
@@ -273,18 +273,16 @@ def rejects_of(m: Commerce, name: str) -> DataFrame:
     candidates = tagged.where(F.col("__reason").isNull())
     order_cols = [c for c in spec.columns if c not in set(spec.key)] + [f"__raw_{c}" for c in spec.columns]
     rank = F.struct(*[x for c in order_cols for x in (F.col(c).isNull().alias(f"n_{c}"), F.col(c).alias(f"v_{c}"))])
-    ranked = candidates.withColumn("__rank", rank)
-    winners = ranked.groupBy(*spec.key).agg(F.min("__rank").alias("__best"))
-    judged = ranked.join(winners, list(spec.key))
-    losers = judged.where(F.col("__rank") != F.col("__best")).select(F.lit("duplicate").alias("reason"), "__raw")
-    copies = (
-        judged.where(F.col("__rank") == F.col("__best"))
-        .groupBy(*spec.key, "__rank")
-        .agg(F.count(F.lit(1)).alias("__n"), F.first("__raw").alias("__raw"))
-        .where(F.col("__n") > 1)
-        .select(F.lit("duplicate").alias("reason"), F.explode(F.array_repeat("__raw", (F.col("__n") - 1).cast("int"))).alias("__raw"))
+    variants = candidates.groupBy(*spec.key, rank.alias("__rank")).agg(
+        F.count(F.lit(1)).alias("__n"), F.first("__raw").alias("__raw")
     )
-    out = rejected.unionByName(losers).unionByName(copies)
+    winners = variants.groupBy(*spec.key).agg(F.min("__rank").alias("__best"))
+    judged = variants.join(winners, list(spec.key))
+    lost = F.when(F.col("__rank") == F.col("__best"), F.col("__n") - 1).otherwise(F.col("__n")).cast("int")
+    duplicates = judged.where(lost > 0).select(
+        F.lit("duplicate").alias("reason"), F.explode(F.array_repeat("__raw", lost)).alias("__raw")
+    )
+    out = rejected.unionByName(duplicates)
     return out.select(F.lit(name).alias("table_name"), "reason", F.col("__raw").alias("raw"))
 
 
