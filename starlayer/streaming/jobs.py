@@ -164,6 +164,8 @@ def start_low_score_alerts(
 # --- hourly revenue with a lateness allowance ----------------------------------------------------
 
 LATENESS = "2 days"
+# Longest gap between an order's purchase and an item's shipping limit that the join accepts.
+JOIN_HORIZON_DAYS = 60
 
 
 def _event_time(ntz: str) -> Column:
@@ -172,14 +174,21 @@ def _event_time(ntz: str) -> Column:
     return F.timestamp_seconds(wall_clock_seconds(ntz))
 
 
-def hourly_revenue(raw_orders: DataFrame, raw_items: DataFrame, lateness: str = LATENESS) -> DataFrame:
+def hourly_revenue(
+    raw_orders: DataFrame,
+    raw_items: DataFrame,
+    lateness: str = LATENESS,
+    horizon_days: int = JOIN_HORIZON_DAYS,
+) -> DataFrame:
     """Revenue per purchase hour from a stream of orders joined to a stream of their items.
 
-    Both streams carry event-time watermarks with the lateness allowance; the join is bounded in
-    time (an item's shipping limit lies between its order's purchase and 60 days after), so join
-    state is dropped as the watermark moves. An hour is emitted once the watermark passes its end,
-    and rows arriving later than the allowance are left out. Revenue sums finite, non-negative
-    prices exactly to the cent."""
+    Both streams carry event-time watermarks with the lateness allowance, and the join is bounded
+    in time (an item's shipping limit lies between its order's purchase and ``horizon_days``
+    after), so join state is dropped as the watermarks move. Spark delays the watermark after the
+    join by that horizon, because an item can still match an order until then: an hour is emitted,
+    final and exact, once the watermark has passed its end plus the horizon, and rows arriving more
+    than the allowance behind the latest event time are left out. Revenue sums finite,
+    non-negative prices exactly to the cent."""
     orders = (
         raw_orders.where(F.col("order_id").isNotNull())
         .select(F.col("order_id").alias("o_order_id"), parse_timestamp("order_purchase_timestamp").alias("purchase"))
@@ -197,11 +206,14 @@ def hourly_revenue(raw_orders: DataFrame, raw_items: DataFrame, lateness: str =
         items,
         (F.col("o_order_id") == F.col("order_id"))
         & (F.col("limit_time") >= F.col("purchase_time"))
-        & (F.col("limit_time") <= F.col("purchase_time") + F.expr("INTERVAL 60 DAYS")),
+        & (F.col("limit_time") <= F.col("purchase_time") + F.make_dt_interval(days=F.lit(horizon_days))),
         "inner",
     )
+    first = F.min("purchase")
     hourly = joined.groupBy(F.window("purchase_time", "1 hour").alias("hour")).agg(
-        F.date_trunc("hour", F.min("purchase")).alias("hour_start"),
+        F.make_timestamp_ntz(F.year(first), F.month(first), F.dayofmonth(first), F.hour(first), F.lit(0), F.lit(0)).alias(
+            "hour_start"
+        ),
         F.count(F.lit(1)).alias("n_items"),
         F.sum(cents("price")).cast("double").alias("revenue"),
     )
@@ -209,9 +221,14 @@ def hourly_revenue(raw_orders: DataFrame, raw_items: DataFrame, lateness: str =
 
 
 def start_hourly_revenue(
-    raw_orders: DataFrame, raw_items: DataFrame, table: str, checkpoint: str, available_now: bool = True
+    raw_orders: DataFrame,
+    raw_items: DataFrame,
+    table: str,
+    checkpoint: str,
+    available_now: bool = True,
+    horizon_days: int = JOIN_HORIZON_DAYS,
 ) -> StreamingQuery:
-    df = hourly_revenue(raw_orders, raw_items)
+    df = hourly_revenue(raw_orders, raw_items, horizon_days=horizon_days)
     return _start(df.writeStream.format("parquet").outputMode("append"), checkpoint, available_now, table)
 
 

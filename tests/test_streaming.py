@@ -37,3 +37,36 @@ def test_bronze_ingest_restarts_without_duplicates(spark, tmp_path):
         jobs.start_bronze_ingest(stream, table, ck).awaitTermination()
         jobs.start_bronze_ingest(export_stream(spark, landing, T.ORDERS), table, ck).awaitTermination()
     assert sorted(r.order_id for r in spark.read.parquet(table).collect()) == ["0", "1", "2", "3", "4"]
+
+
+def test_hourly_revenue_matches_brute_force_for_closed_hours(spark, tmp_path):
+    # Made-up orders and items arriving in time order, in two batches per stream.
+    items_cols = T.ORDER_ITEMS.schema_ddl
+    orders = [
+        [_order("1", "2023-01-01 10:15:00"), _order("2", "2023-01-01 10:45:00"), _order("3", "2023-01-02 08:00:00")],
+        [_order("4", "2023-01-05 09:00:00"), _order("5", "2023-01-09 12:00:00")],
+        [_order("6", "2023-01-20 10:00:00")],
+    ]
+    items = [
+        [
+            ("1", "1", "p", "s", "2023-01-03 10:15:00", "10.10", "1"),
+            ("1", "2", "p", "s", "2023-01-03 10:15:00", "n/a", "1"),
+            ("2", "1", "p", "s", "2023-01-03 10:45:00", "5.05", "1"),
+            ("3", "1", "p", "s", "2023-01-04 08:00:00", "-1.00", "1"),
+        ],
+        [("4", "1", "p", "s", "2023-01-07 09:00:00", "7.00", "1"), ("5", "1", "p", "s", "2023-01-11 12:00:00", "3.00", "1")],
+        [("6", "1", "p", "s", "2023-01-22 10:00:00", "1.00", "1")],
+    ]
+    o_land, i_land = str(tmp_path / "orders"), str(tmp_path / "items")
+    table, ck = str(tmp_path / "hourly"), str(tmp_path / "ck")
+    for o_rows, i_rows in zip(orders, items):
+        spark.createDataFrame(o_rows, ORDER_COLS).coalesce(1).write.mode("append").parquet(o_land)
+        spark.createDataFrame(i_rows, items_cols).coalesce(1).write.mode("append").parquet(i_land)
+        jobs.start_hourly_revenue(
+            export_stream(spark, o_land, T.ORDERS), export_stream(spark, i_land, T.ORDER_ITEMS), table, ck, horizon_days=3
+        ).awaitTermination()
+    got = {(str(r.hour_start), r.n_items, r.revenue) for r in spark.read.parquet(table).collect()}
+    # Emitted: every hour whose end plus the three-day join horizon lies before the final watermark
+    # (latest event time minus two days, the smaller of the two streams: 2023-01-18 10:00); the
+    # item priced -1.00 and the one without a price are left out; 2023-01-20 is still open.
+    assert got == {("2023-01-01 10:00:00", 2, 15.15), ("2023-01-05 09:00:00", 1, 7.0), ("2023-01-09 12:00:00", 1, 3.0)}
