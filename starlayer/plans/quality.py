@@ -166,8 +166,12 @@ def _key_values(name: str) -> dict[str, Column]:
     return cols
 
 
-def _cell_rules(name: str, raw: DataFrame) -> DataFrame:
-    """All cell-level rule counts of one raw table in one aggregation, unpivoted."""
+def _table_rules(name: str, raw: DataFrame) -> DataFrame:
+    """All cell-level rules and the duplicate-key rule of one raw table in one pass, unpivoted.
+
+    Rows are grouped by their key as silver compares it (partial aggregation, so a hot key costs
+    one row per task), carrying per-key sums of every cell check; a second, global aggregation adds
+    those up together with the rows beyond the first of every complete key."""
     checks: list[tuple[str, str, Column]] = []
     for c in silver_key(name):
         checks.append(("null", c, F.col(c).isNull()))
@@ -177,28 +181,35 @@ def _cell_rules(name: str, raw: DataFrame) -> DataFrame:
         checks.append(("negative", c, parse_double(c) < 0))
     if name == "order_reviews":
         checks.append(("bad_format", "review_id", F.col("review_id").isNotNull() & ~F.col("review_id").rlike(HEX32_PATTERN)))
-    counts = raw.agg(*[F.count_if(cond).alias(f"c{i}") for i, (_, _, cond) in enumerate(checks)])
-    stacked = F.explode(
-        F.array(
-            *[
-                F.struct(F.lit(rule).alias("rule"), F.lit(col).alias("column_name"), F.col(f"c{i}").alias("violations"))
-                for i, (rule, col, _) in enumerate(checks)
-            ]
-        )
-    )
-    return counts.select(stacked.alias("r")).select(F.lit(name).alias("table_name"), "r.*")
-
-
-def _duplicate_keys(name: str, raw: DataFrame) -> DataFrame:
     keys = _key_values(name)
-    key_df = raw.select(*[v.alias(k) for k, v in keys.items()]).dropna(how="any", subset=list(keys))
-    per_key = key_df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
-    return per_key.agg(F.sum(F.col("n") - 1).alias("violations")).select(
-        F.lit(name).alias("table_name"),
-        F.lit("duplicate_key").alias("rule"),
-        F.lit(",".join(keys)).alias("column_name"),
-        F.coalesce(F.col("violations"), F.lit(0)).cast("bigint").alias("violations"),
+    flagged = raw.select(
+        *[v.alias(f"__k_{k}") for k, v in keys.items()],
+        *[F.coalesce(cond, F.lit(False)).cast("int").alias(f"c{i}") for i, (_, _, cond) in enumerate(checks)],
+    )
+    key_cols = [f"__k_{k}" for k in keys]
+    complete = None
+    for k in key_cols:
+        c = F.col(k).isNotNull()
+        complete = c if complete is None else complete & c
+    per_key = flagged.groupBy(*key_cols).agg(
+        F.count(F.lit(1)).alias("__n"), *[F.sum(f"c{i}").alias(f"c{i}") for i in range(len(checks))]
+    )
+    totals = per_key.agg(
+        *[F.sum(f"c{i}").alias(f"c{i}") for i in range(len(checks))],
+        F.sum(F.when(complete, F.col("__n") - 1).otherwise(0)).alias("dup"),
+    )
+    rules = [
+        F.struct(F.lit(rule).alias("rule"), F.lit(col).alias("column_name"), F.col(f"c{i}").cast("bigint").alias("violations"))
+        for i, (rule, col, _) in enumerate(checks)
+    ]
+    rules.append(
+        F.struct(
+            F.lit("duplicate_key").alias("rule"),
+            F.lit(",".join(keys)).alias("column_name"),
+            F.coalesce(F.col("dup"), F.lit(0)).cast("bigint").alias("violations"),
+        )
     )
+    return totals.select(F.explode(F.array(*rules)).alias("r")).select(F.lit(name).alias("table_name"), "r.*")
 
 
 def _orphan_rows(m: Commerce) -> list[DataFrame]:
@@ -225,9 +236,7 @@ def quality_report_of(m: Commerce) -> DataFrame:
     """Violations per (table, rule, column) over the nine raw tables; only rules that fired."""
     parts = []
     for spec in T.RAW_TABLES:
-        raw = m.raw(spec.name)
-        parts.append(_cell_rules(spec.name, raw))
-        parts.append(_duplicate_keys(spec.name, raw))
+        parts.append(_table_rules(spec.name, m.raw(spec.name)))
     parts += _orphan_rows(m)
     report = _union_all(parts).withColumn("violations", F.col("violations").cast("bigint"))
     return report.where(F.col("violations") > 0)
