@@ -87,54 +87,81 @@ def _bucket(df: DataFrame, buckets: int) -> DataFrame:
     return df.withColumn("bucket", F.pmod(F.xxhash64(*T.ORDERS.key), F.lit(buckets)))
 
 
-def merge_batch_into(spark: SparkSession, table: str, staging_root: str, buckets: int = MERGE_BUCKETS) -> Callable:
+def _latest_manifest(spark: SparkSession, table: str, before: int | None = None) -> DataFrame | None:
+    """The newest committed manifest (``bucket, batch_id``), optionally older than ``before``."""
+    try:
+        manifests = spark.read.parquet(f"{table}/_manifest")
+    except Exception as exc:
+        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+            raise
+        return None
+    if before is not None:
+        manifests = manifests.where(F.col("version") < before)
+    newest = manifests.agg(F.max("version")).first()[0]
+    if newest is None:
+        return None
+    return manifests.where(F.col("version") == newest).select("bucket", "batch_id")
+
+
+def _bucket_paths(table: str, manifest: DataFrame) -> list[str]:
+    # One row per bucket: at most the number of buckets, a fixed bound.
+    return [f"{table}/data/batch={r.batch_id}/bucket={r.bucket}" for r in manifest.collect()]
+
+
+def merge_batch_into(spark: SparkSession, table: str, buckets: int = MERGE_BUCKETS) -> Callable:
     """A ``foreachBatch`` function merging each batch of raw order rows into ``table``.
 
-    The table is stored partitioned by a hash bucket of the key. A batch is cleaned like silver,
-    and only the buckets its keys fall in are rebuilt: stored rows of those buckets plus the batch
-    go through the silver key step, so a stored row is replaced exactly when an incoming row wins
-    the tie-break. The rebuilt buckets are written to a staging folder of their own batch id, then
-    swapped in with a dynamic partition overwrite. Rebuilding is idempotent, so replaying a batch,
-    even after a stop between the two writes, changes nothing.
+    The table is a set of key-hash buckets. A batch is cleaned like silver, and only the buckets its
+    keys fall in are rebuilt: the current rows of those buckets plus the batch go through the silver
+    key step, so a stored row is replaced exactly when an incoming row wins the tie-break. Rebuilt
+    buckets are written under ``data/batch=<id>`` and nothing changes for readers until the batch's
+    manifest (bucket -> batch that holds its current rows, one small file) is written: that write is
+    the commit, so each batch becomes visible whole or not at all. A batch whose manifest exists is
+    skipped when replayed; one that stopped before its manifest is redone from the previous
+    manifest, which gives the same result.
     """
     key = list(T.ORDERS.key)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
+        if _latest_manifest(spark, table) is not None and (
+            spark.read.parquet(f"{table}/_manifest").where(F.col("version") == batch_id).limit(1).count()
+        ):
+            return
+        previous = _latest_manifest(spark, table, before=batch_id)
         incoming = _bucket(drop_null_keys(prepare_orders(batch), key), buckets)
+        if incoming.limit(1).count() == 0:
+            return
         touched = incoming.select("bucket").distinct()
-        try:
-            stored = spark.read.parquet(table)
-            stored = stored.join(touched, "bucket", "left_semi").select(*incoming.columns)
-        except Exception as exc:
-            if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-                raise
-            stored = None
-        combined = incoming if stored is None else stored.unionByName(incoming)
-        merged = enforce_key(combined.drop("bucket"), key)
-        merged = _bucket(merged, buckets)
-        staging = f"{staging_root.rstrip('/')}/batch={batch_id}"
-        merged.write.mode("overwrite").partitionBy("bucket").parquet(staging)
-        (
-            spark.read.parquet(staging)
-            .select(*merged.columns)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("bucket")
-            .parquet(table)
-        )
+        combined = incoming
+        if previous is not None:
+            live = previous.join(touched, "bucket", "left_semi")
+            paths = _bucket_paths(table, live)
+            if paths:
+                stored = spark.read.option("basePath", f"{table}/data").parquet(*paths)
+                combined = stored.select(*incoming.columns).unionByName(incoming)
+        merged = _bucket(enforce_key(combined.drop("bucket"), key), buckets)
+        merged.write.mode("overwrite").partitionBy("bucket").parquet(f"{table}/data/batch={batch_id}")
+        written = spark.read.parquet(f"{table}/data/batch={batch_id}").select("bucket").distinct()
+        new_entries = written.select("bucket", F.lit(batch_id).cast("long").alias("batch_id"))
+        kept = previous.join(written, "bucket", "left_anti") if previous is not None else None
+        manifest = new_entries if kept is None else kept.unionByName(new_entries)
+        manifest.coalesce(1).write.mode("overwrite").parquet(f"{table}/_manifest/version={batch_id}")
 
     return merge
 
 
-def start_order_upsert(
-    raw: DataFrame, table: str, staging_root: str, checkpoint: str, available_now: bool = True
-) -> StreamingQuery:
-    writer = raw.writeStream.foreachBatch(merge_batch_into(raw.sparkSession, table, staging_root))
+def start_order_upsert(raw: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    writer = raw.writeStream.foreachBatch(merge_batch_into(raw.sparkSession, table))
     return _start(writer, checkpoint, available_now)
 
 
 def read_upserted_orders(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(table).select(*T.ORDERS.columns)
+    """The merged orders as of the latest committed batch."""
+    manifest = _latest_manifest(spark, table)
+    if manifest is None:
+        return spark.createDataFrame([], T.ORDERS.schema_ddl)
+    paths = _bucket_paths(table, manifest)
+    return spark.read.option("basePath", f"{table}/data").parquet(*paths).select(*T.ORDERS.columns)
 
 
 # --- low score alerts ----------------------------------------------------------------------------

@@ -59,14 +59,17 @@ def test_streaming_merge_replay_changes_nothing(spark, data_dir, tmp_path):
     first, second = raw.where("order_purchase_timestamp < '2022-07'"), raw.where(
         "order_purchase_timestamp IS NULL OR order_purchase_timestamp >= '2022-07'"
     )
-    table, staging = str(tmp_path / "orders"), str(tmp_path / "staging")
-    merge = merge_batch_into(spark, table, staging, buckets=8)
+    table = str(tmp_path / "orders")
+    merge = merge_batch_into(spark, table, buckets=8)
     merge(first, 0)
     merge(second, 1)
     once = read_upserted_orders(spark, table).collect()
     merge(second, 1)
     assert sorted(read_upserted_orders(spark, table).collect()) == sorted(once)
     assert _same(read_upserted_orders(spark, table), clean_orders(raw))
+    # Bucket data of a batch that never wrote its manifest is not visible.
+    raw.limit(3).write.parquet(f"{table}/data/batch=7/bucket=0")
+    assert _same(read_upserted_orders(spark, table), clean_orders(raw))
 
 
 LAZY_QUERIES = [
