@@ -87,25 +87,31 @@ def _bucket(df: DataFrame, buckets: int) -> DataFrame:
     return df.withColumn("bucket", F.pmod(F.xxhash64(*T.ORDERS.key), F.lit(buckets)))
 
 
-def _latest_manifest(spark: SparkSession, table: str, before: int | None = None) -> DataFrame | None:
-    """The newest committed manifest (``bucket, batch_id``), optionally older than ``before``."""
+def _manifests(spark: SparkSession, table: str) -> DataFrame | None:
     try:
-        manifests = spark.read.parquet(f"{table}/_manifest")
+        return spark.read.parquet(f"{table}/_manifest")
     except Exception as exc:
         if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
             raise
         return None
+
+
+def _manifest_rows(spark: SparkSession, table: str, before: int | None = None) -> dict[int, int]:
+    """The newest committed manifest (optionally older than version ``before``) as
+    ``{bucket: batch_id}``. A manifest has at most one row per bucket, a fixed bound."""
+    manifests = _manifests(spark, table)
+    if manifests is None:
+        return {}
     if before is not None:
         manifests = manifests.where(F.col("version") < before)
     newest = manifests.agg(F.max("version")).first()[0]
     if newest is None:
-        return None
-    return manifests.where(F.col("version") == newest).select("bucket", "batch_id")
+        return {}
+    return {r.bucket: r.batch_id for r in manifests.where(F.col("version") == newest).select("bucket", "batch_id").collect()}
 
 
-def _bucket_paths(table: str, manifest: DataFrame) -> list[str]:
-    # One row per bucket: at most the number of buckets, a fixed bound.
-    return [f"{table}/data/batch={r.batch_id}/bucket={r.bucket}" for r in manifest.collect()]
+def _bucket_paths(table: str, entries: dict[int, int]) -> list[str]:
+    return [f"{table}/data/batch={batch}/bucket={bucket}" for bucket, batch in sorted(entries.items())]
 
 
 def merge_batch_into(spark: SparkSession, table: str, buckets: int = MERGE_BUCKETS) -> Callable:
@@ -118,34 +124,31 @@ def merge_batch_into(spark: SparkSession, table: str, buckets: int = MERGE_BUCKE
     manifest (bucket -> batch that holds its current rows, one small file) is written: that write is
     the commit, so each batch becomes visible whole or not at all. A batch whose manifest exists is
     skipped when replayed; one that stopped before its manifest is redone from the previous
-    manifest, which gives the same result.
+    manifest, which gives the same result. Only bucket numbers and the manifest (at most one row per
+    bucket) reach the driver.
     """
     key = list(T.ORDERS.key)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        if _latest_manifest(spark, table) is not None and (
-            spark.read.parquet(f"{table}/_manifest").where(F.col("version") == batch_id).limit(1).count()
-        ):
+        manifests = _manifests(spark, table)
+        if manifests is not None and manifests.where(F.col("version") == batch_id).limit(1).count():
             return
-        previous = _latest_manifest(spark, table, before=batch_id)
+        previous = _manifest_rows(spark, table, before=batch_id)
         incoming = _bucket(drop_null_keys(prepare_orders(batch), key), buckets)
-        if incoming.limit(1).count() == 0:
+        touched = [r.bucket for r in incoming.select("bucket").distinct().collect()]
+        if not touched:
             return
-        touched = incoming.select("bucket").distinct()
         combined = incoming
-        if previous is not None:
-            live = previous.join(touched, "bucket", "left_semi")
-            paths = _bucket_paths(table, live)
-            if paths:
-                stored = spark.read.option("basePath", f"{table}/data").parquet(*paths)
-                combined = stored.select(*incoming.columns).unionByName(incoming)
+        paths = _bucket_paths(table, {b: previous[b] for b in touched if b in previous})
+        if paths:
+            stored = spark.read.option("basePath", f"{table}/data").parquet(*paths)
+            combined = stored.select(*incoming.columns).unionByName(incoming)
         merged = _bucket(enforce_key(combined.drop("bucket"), key), buckets)
         merged.write.mode("overwrite").partitionBy("bucket").parquet(f"{table}/data/batch={batch_id}")
-        written = spark.read.parquet(f"{table}/data/batch={batch_id}").select("bucket").distinct()
-        new_entries = written.select("bucket", F.lit(batch_id).cast("long").alias("batch_id"))
-        kept = previous.join(written, "bucket", "left_anti") if previous is not None else None
-        manifest = new_entries if kept is None else kept.unionByName(new_entries)
-        manifest.coalesce(1).write.mode("overwrite").parquet(f"{table}/_manifest/version={batch_id}")
+        entries = {**previous, **{b: batch_id for b in touched}}
+        spark.createDataFrame(sorted(entries.items()), "bucket int, batch_id long").coalesce(1).write.mode(
+            "overwrite"
+        ).parquet(f"{table}/_manifest/version={batch_id}")
 
     return merge
 
@@ -157,10 +160,10 @@ def start_order_upsert(raw: DataFrame, table: str, checkpoint: str, available_no
 
 def read_upserted_orders(spark: SparkSession, table: str) -> DataFrame:
     """The merged orders as of the latest committed batch."""
-    manifest = _latest_manifest(spark, table)
-    if manifest is None:
+    entries = _manifest_rows(spark, table)
+    if not entries:
         return spark.createDataFrame([], T.ORDERS.schema_ddl)
-    paths = _bucket_paths(table, manifest)
+    paths = _bucket_paths(table, entries)
     return spark.read.option("basePath", f"{table}/data").parquet(*paths).select(*T.ORDERS.columns)
 
 
