@@ -44,3 +44,11 @@ def test_same_results_with_ansi_off(spark, data_dir, query, sql):
         assert_matches(query(spark, src), src, sql)
     finally:
         spark.conf.set("spark.sql.ansi.enabled", "true")
+
+
+def test_command_line_report(spark, data_dir, tmp_path):
+    from starlayer.__main__ import main
+
+    out = str(tmp_path / "heat")
+    main(["report", "weekday_hour_heatmap", "--source", f"{data_dir}/sf0.001", "--output", out])
+    assert spark.read.parquet(out).count() == reports.weekday_hour_heatmap(spark, f"{data_dir}/sf0.001").count()
