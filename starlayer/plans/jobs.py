@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from typing import TypeVar
@@ -72,13 +72,23 @@ class SilverAudit:
         return self.rows_before_key - self.rows_out
 
 
-def ingest_bronze(spark: SparkSession, source_root: str, lake: Lake, source_format: str = "csv") -> DataFrame:
+def ingest_bronze(
+    spark: SparkSession,
+    source_root: str,
+    lake: Lake,
+    source_format: str = "csv",
+    files: Mapping[str, str] | None = None,
+) -> DataFrame:
     """Land each raw source unchanged (header names, all text, repeats and NULLs kept, no added
-    columns) as ``bronze/<table>``. Returns ``table_name, row_count``."""
+    columns) as ``bronze/<table>``. Returns ``table_name, row_count``.
+
+    Sources are ``<source_root>/<table>.<format>``; ``files`` maps table names to other paths, for
+    exports whose files are named differently."""
+    files = dict(files or {})
 
     def land(spec):
         def task() -> tuple[str, int]:
-            lake.write("bronze", spec.name, read_raw(spark, source_root, spec, source_format))
+            lake.write("bronze", spec.name, read_raw(spark, source_root, spec, source_format, files.get(spec.name)))
             count = lake.count("bronze", spec.name)
             log.info("bronze %s: %d rows", spec.name, count)
             return spec.name, count
@@ -182,7 +192,13 @@ def read_partitioned_fact(lake: Lake, layer: str, table: str, columns: list[str]
 COMMITS = "_commits"
 
 
-def full_refresh(spark: SparkSession, source_root: str, lake_root: str, source_format: str = "csv") -> DataFrame:
+def full_refresh(
+    spark: SparkSession,
+    source_root: str,
+    lake_root: str,
+    source_format: str = "csv",
+    files: Mapping[str, str] | None = None,
+) -> DataFrame:
     """Sources to bronze, silver and gold in a new run folder, then commit the run.
 
     Returns ``layer, table_name, row_count`` for the 24 tables written. A failure stops the run
@@ -190,7 +206,7 @@ def full_refresh(spark: SparkSession, source_root: str, lake_root: str, source_f
     """
     run_id = f"{uuid.uuid4().hex[:16]}"
     run = Lake(spark, f"{lake_root.rstrip('/')}/runs/{run_id}")
-    bronze = ingest_bronze(spark, source_root, run, source_format).collect()
+    bronze = ingest_bronze(spark, source_root, run, source_format, files).collect()
     silver = build_silver(spark, run).collect()
     gold = build_gold(spark, run).collect()
     rows = (

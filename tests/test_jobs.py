@@ -52,3 +52,21 @@ def test_command_line_report(spark, data_dir, tmp_path):
     out = str(tmp_path / "heat")
     main(["report", "weekday_hour_heatmap", "--source", f"{data_dir}/sf0.001", "--output", out])
     assert spark.read.parquet(out).count() == reports.weekday_hour_heatmap(spark, f"{data_dir}/sf0.001").count()
+
+
+def test_ingest_with_named_export_files(spark, data_dir, tmp_path):
+    from starlayer.plans.tables import RAW_TABLES
+    from starlayer.sources.csv import write_csv
+    from starlayer.sources.lake import Lake
+
+    files = {}
+    for spec in RAW_TABLES:
+        path = str(tmp_path / "exports" / f"export_{spec.name}_dataset.csv")
+        write_csv(spark.read.parquet(f"{data_dir}/sf0.001/{spec.name}.parquet"), path)
+        files[spec.name] = path
+    lake = Lake(spark, str(tmp_path / "lake"))
+    counts = {r.table_name: r.row_count for r in jobs.ingest_bronze(spark, "unused", lake, "csv", files).collect()}
+    for spec in RAW_TABLES:
+        raw = spark.read.parquet(f"{data_dir}/sf0.001/{spec.name}.parquet")
+        assert counts[spec.name] == raw.count()
+        assert lake.read("bronze", spec.name).exceptAll(raw).count() == 0
