@@ -168,8 +168,7 @@ FROM t"""
 INSTALLMENT_PROFILE_SQL = over_model(
     """SELECT payment_type, payment_installments, count(*) AS n_payments,
   CAST(sum(CASE WHEN isfinite(payment_value) THEN CAST(payment_value AS DECIMAL(28,2)) END) AS DOUBLE) AS total_value,
-  CAST(sum(CASE WHEN isfinite(payment_value) THEN CAST(payment_value AS DECIMAL(28,2)) END) AS DOUBLE)
-    / count(CASE WHEN isfinite(payment_value) THEN 1 END) AS avg_value
+  avg(CASE WHEN isfinite(payment_value) THEN payment_value END) AS avg_value
 FROM silver_order_payments GROUP BY payment_type, payment_installments"""
 )
 
