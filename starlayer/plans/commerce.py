@@ -33,19 +33,22 @@ class Commerce:
         fmt: str = "parquet",
         silver_lake: Lake | None = None,
         silver_layer: str = "silver",
+        gold_layer: str | None = None,
     ) -> None:
         self.spark = spark
         self.source_root = source_root
         self.fmt = fmt
         self.silver_lake = silver_lake
         self.silver_layer = silver_layer
+        self.gold_layer = gold_layer
         self._cache: dict[tuple[str, str], DataFrame] = {}
         self._lock = threading.RLock()
 
     @classmethod
-    def from_lake(cls, lake: Lake, layer: str = "silver") -> Commerce:
-        """A model whose silver tables are read from ``lake`` instead of computed."""
-        return cls(lake.spark, None, silver_lake=lake, silver_layer=layer)
+    def from_lake(cls, lake: Lake, layer: str = "silver", gold_layer: str | None = None) -> Commerce:
+        """A model whose silver tables are read from ``lake`` instead of computed; with
+        ``gold_layer``, the six stored gold tables are read from that layer as well."""
+        return cls(lake.spark, None, silver_lake=lake, silver_layer=layer, gold_layer=gold_layer)
 
     def _memo(self, layer: str, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         key = (layer, name)
@@ -90,6 +93,9 @@ class Commerce:
         }
         if name not in builders:
             raise KeyError(f"unknown gold table {name!r}")
+        if self.gold_layer is not None and self.silver_lake is not None and name in GOLD_TABLES:
+            lake, layer = self.silver_lake, self.gold_layer
+            return self._memo("gold", name, lambda: lake.read(layer, name))
         return self._memo("gold", name, builders[name])
 
 

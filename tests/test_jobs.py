@@ -70,3 +70,18 @@ def test_ingest_with_named_export_files(spark, data_dir, tmp_path):
         raw = spark.read.parquet(f"{data_dir}/sf0.001/{spec.name}.parquet")
         assert counts[spec.name] == raw.count()
         assert lake.read("bronze", spec.name).exceptAll(raw).count() == 0
+
+
+def test_reports_over_a_built_lake_equal_reports_over_sources(spark, data_dir, tmp_path):
+    from starlayer.plans.commerce import Commerce
+    from starlayer.sources.lake import Lake
+
+    src = f"{data_dir}/odd"
+    lake = Lake(spark, str(tmp_path / "lake"))
+    jobs.ingest_bronze(spark, src, lake, "parquet")
+    jobs.build_silver(spark, lake)
+    jobs.build_gold(spark, lake)
+    stored = Commerce.from_lake(lake, gold_layer="gold")
+    for report in (reports.monthly_revenue_by_state, reports.seller_scorecard, reports.cohort_retention):
+        a, b = report.over_model(stored), report(spark, src)
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, report.__name__
