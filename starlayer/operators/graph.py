@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starlayer.sources.workdir import shared_dir
+
 MAX_ROUNDS = 100
 
 
@@ -59,6 +61,7 @@ def _fingerprint(edges: DataFrame) -> tuple:
 def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "node") -> DataFrame:
     """``node, component`` for every node of ``nodes`` (column ``node``); the component is the
     smallest node of its connected component under ``edges`` (columns ``src``, ``dst``)."""
+    shared_dir(edges.sparkSession)
     current = edges.select("src", "dst").where(F.col("src").isNotNull() & F.col("dst").isNotNull())
     current = current.where(F.col("src") != F.col("dst")).distinct().checkpoint()
     previous = _fingerprint(current)

@@ -718,9 +718,7 @@ def customer_identity_components(m: Commerce) -> DataFrame:
     """Person ids that are the same buyer: linked when they share a customer id, or when one order
     id appears under customer ids of both; groups are connected components of these links."""
     from starlayer.operators.graph import connected_components, star_edges
-    from starlayer.sources.workdir import shared_dir
 
-    shared_dir(m.spark)
     customers = m.silver("customers").select("customer_id", F.col("customer_unique_id").alias("person"))
     order_persons = (
         m.silver("order_headers").select("order_id", "customer_id").join(customers, "customer_id").select("order_id", "person")
