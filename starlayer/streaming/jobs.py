@@ -69,15 +69,25 @@ def status_counts(raw: DataFrame) -> DataFrame:
 
 
 def start_status_counts(raw: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Publish the full, updated counts after every batch by replacing a small table (one row per
-    status), which is idempotent when a batch is replayed."""
+    """Publish the full, updated counts after every batch (one row per status) as a new version
+    ``<table>/batch=<id>``; a version is complete once its write commits, and readers take the
+    newest one (:func:`read_status_counts`), so they never see a half-written table. Replaying a
+    batch rewrites the same version."""
+
     def publish(counts: DataFrame, batch_id: int) -> None:
-        counts.coalesce(1).write.mode("overwrite").parquet(table)
+        counts.coalesce(1).write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
 
     writer = status_counts(raw).writeStream.outputMode("complete").foreachBatch(publish)
     return _start(writer, checkpoint, available_now)
 
 
+def read_status_counts(spark: SparkSession, table: str) -> DataFrame:
+    """The counts published by the latest batch."""
+    versions = spark.read.parquet(table)
+    latest = versions.agg(F.max("batch")).first()[0]
+    return versions.where(F.col("batch") == latest).select("status", "n_orders")
+
+
 # --- upsert into silver orders -------------------------------------------------------------------
 
 MERGE_BUCKETS = 64
