@@ -340,10 +340,19 @@ def payment_mix_by_month(m: Commerce) -> DataFrame:
 def installment_profile(m: Commerce) -> DataFrame:
     """Payment count and value per payment type and number of installments."""
     pays = m.silver("order_payments")
-    return pays.groupBy("payment_type", "payment_installments").agg(
+    agg = pays.groupBy("payment_type", "payment_installments").agg(
         F.count(F.lit(1)).alias("n_payments"),
-        exact_sum("payment_value").alias("total_value"),
-        F.avg(F.when(is_finite("payment_value"), F.col("payment_value"))).alias("avg_value"),
+        F.sum(cents("payment_value")).alias("total"),
+        F.count(cents("payment_value")).alias("n_finite"),
+    )
+    # The mean as the exact cent total over the count: deterministic, unlike a floating-point
+    # average whose last digits depend on how rows are partitioned.
+    return agg.select(
+        "payment_type",
+        "payment_installments",
+        "n_payments",
+        _money(F.col("total")).alias("total_value"),
+        F.try_divide(F.col("total").cast("double"), F.col("n_finite").cast("double")).alias("avg_value"),
     )
 
 
