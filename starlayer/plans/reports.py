@@ -42,6 +42,12 @@ def _money(c: Column) -> Column:
     return c.cast("double")
 
 
+def _exact_mean_seconds(seconds: Column, unit: float) -> Column:
+    """Aggregate: mean of a duration given in seconds, in ``unit`` seconds. Summed as a decimal of
+    microseconds, so the result does not depend on the order rows are added in."""
+    return F.sum(seconds.cast("decimal(38,6)")).cast("double") / F.count(seconds) / F.lit(unit)
+
+
 def customer_states(silver_customers: DataFrame) -> DataFrame:
     """One state per customer id: trimmed and upper-cased, the smallest if the id has several."""
     return silver_customers.groupBy("customer_id").agg(F.min(F.upper(F.trim("customer_state"))).alias("state"))
@@ -493,7 +499,9 @@ def delivery_performance_by_state(m: Commerce) -> DataFrame:
     late = date_of("order_delivered_customer_date") > date_of("order_estimated_delivery_date")
     return orders.groupBy("state").agg(
         F.count(F.lit(1)).alias("n_orders"),
-        F.avg(days_between("order_purchase_timestamp", "order_delivered_customer_date")).alias("avg_delivery_days"),
+        _exact_mean_seconds(seconds_between("order_purchase_timestamp", "order_delivered_customer_date"), 86400.0).alias(
+            "avg_delivery_days"
+        ),
         F.avg(late.cast("double")).alias("late_share"),
     )
 
@@ -630,9 +638,11 @@ def review_response_time(m: Commerce) -> DataFrame:
     r = m.silver("order_reviews").where(
         F.col("review_creation_date").isNotNull() & F.col("review_answer_timestamp").isNotNull()
     )
-    hours = seconds_between("review_creation_date", "review_answer_timestamp") / 3600.0
+    seconds = seconds_between("review_creation_date", "review_answer_timestamp")
     return r.groupBy("review_score").agg(
-        F.count(F.lit(1)).alias("n_reviews"), F.avg(hours).alias("avg_hours"), F.max(hours).alias("max_hours")
+        F.count(F.lit(1)).alias("n_reviews"),
+        _exact_mean_seconds(seconds, 3600.0).alias("avg_hours"),
+        F.max(seconds / 3600.0).alias("max_hours"),
     )
 
 

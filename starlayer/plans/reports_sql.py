@@ -233,7 +233,8 @@ GROUP BY 1, 2"""
 
 DELIVERY_PERFORMANCE_BY_STATE_SQL = over_model(
     f"""SELECT s.state, count(*) AS n_orders,
-  avg({_secs('o.order_purchase_timestamp', 'o.order_delivered_customer_date')} / 86400.0) AS avg_delivery_days,
+  CAST(sum(CAST({_secs('o.order_purchase_timestamp', 'o.order_delivered_customer_date')} AS DECIMAL(38,6))) AS DOUBLE)
+    / count(*) / 86400.0 AS avg_delivery_days,
   avg(CASE WHEN CAST(o.order_delivered_customer_date AS DATE) > CAST(o.order_estimated_delivery_date AS DATE)
       THEN 1.0 ELSE 0.0 END) AS late_share
 FROM silver_orders o LEFT JOIN customer_state s ON o.customer_id = s.customer_id
@@ -317,7 +318,8 @@ FROM fact_sales f JOIN sl ON f.seller_id = sl.seller_id JOIN cl ON f.customer_id
 
 REVIEW_RESPONSE_TIME_SQL = over_model(
     f"""SELECT review_score, count(*) AS n_reviews,
-  avg({_secs('review_creation_date', 'review_answer_timestamp')} / 3600.0) AS avg_hours,
+  CAST(sum(CAST({_secs('review_creation_date', 'review_answer_timestamp')} AS DECIMAL(38,6))) AS DOUBLE)
+    / count(*) / 3600.0 AS avg_hours,
   max({_secs('review_creation_date', 'review_answer_timestamp')} / 3600.0) AS max_hours
 FROM silver_order_reviews
 WHERE review_creation_date IS NOT NULL AND review_answer_timestamp IS NOT NULL
