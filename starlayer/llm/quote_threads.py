@@ -42,9 +42,12 @@ def quote_levels(text: str | None) -> list[tuple[int, str]]:
     return [(level, "\n".join(lines)) for level, lines in passages]
 
 
-@F.pandas_udf("array<struct<level: int, text: string>>")
-def _passages(texts: pd.Series) -> pd.Series:
-    return pd.Series([[{"level": n, "text": t} for n, t in quote_levels(text)] for text in texts])
+def _passages(text: Column) -> Column:
+    @F.pandas_udf("array<struct<level: int, text: string>>")
+    def parsed(texts: pd.Series) -> pd.Series:
+        return pd.Series([[{"level": n, "text": t} for n, t in quote_levels(one)] for one in texts])
+
+    return parsed(text)
 
 
 def _key(text: Column) -> Column:
@@ -100,7 +103,7 @@ def linked_conversations(messages: DataFrame) -> DataFrame:
     order = ["sent", "message_id", "text"]
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     # The id rises from row to row and from partition to partition, and so gives the place in the archive.
-    placed = stored(ordered.select(F.monotonically_increasing_id().alias("place"), "message_id", _passages("text").alias("passages")), "messages")
+    placed = stored(ordered.select(F.monotonically_increasing_id().alias("place"), "message_id", _passages(F.col("text")).alias("passages")), "messages")
     passages = placed.select("place", F.explode("passages").alias("p")).select("place", "p.level", _key(F.col("p.text")).alias("key"))
     parents = stored(_parents(passages), "parents")
     threads = placed.join(_roots(parents), "place", "left").join(parents, "place", "left")
