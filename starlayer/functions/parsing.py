@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 from starlayer.functions._col import as_col
 
 # An ISO date, or a date and a time separated by a space or 'T'; seconds and a fraction optional.
-TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]{1,9})?)?)?$"
+TIMESTAMP_PATTERN = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]{1,9})?)?)?\z"
 
 # Optional sign, digits, then an optional fraction that is cut off.
-INT_PATTERN = r"^([+-]?[0-9]+)([.][0-9]+)?$"
+INT_PATTERN = r"\A([+-]?[0-9]+)([.][0-9]+)?\z"
 
 # Decimal or exponent notation, or NaN / Inf / Infinity in any case, with an optional sign.
-DOUBLE_PATTERN = r"(?i)^[+-]?(nan|inf|infinity|([0-9]+([.][0-9]*)?|[.][0-9]+)(e[+-]?[0-9]+)?)$"
+DOUBLE_PATTERN = r"(?i)\A[+-]?(nan|inf|infinity|([0-9]+([.][0-9]*)?|[.][0-9]+)(e[+-]?[0-9]+)?)\z"
 
 
 def parse_timestamp(c: "Column | str") -> Column:

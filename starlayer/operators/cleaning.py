@@ -1,8 +1,8 @@
-"""Cleaning operators: projections, filters, NULL handling and deterministic deduplication."""
+"""Cleaning operators: filters, NULL handling and deterministic deduplication."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,20 +11,6 @@ from pyspark.sql import functions as F
 HEX32_PATTERN = r"\A[0-9a-f]{32}\z"
 
 
-def project_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Keep a fixed, ordered list of columns."""
-    return df.select(*columns)
-
-
-def rename_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
-    return df.withColumnsRenamed(dict(mapping))
-
-
-def derive_columns(df: DataFrame, mapping: Mapping[str, Column]) -> DataFrame:
-    """Replace columns in place or append computed ones, in one projection."""
-    return df.withColumns(dict(mapping))
-
-
 def filter_non_negative(df: DataFrame, column: str) -> DataFrame:
     """Keep rows whose amount is >= 0. NULL is dropped; zero, NaN and Infinity are kept."""
     return df.where(F.col(column) >= 0)

@@ -1,18 +1,8 @@
-"""Co-occurrence counts of item pairs across baskets, without forming every pair of a huge basket.
+"""Co-occurrence counts of item pairs across baskets.
 
-A pair is reported when at least ``min_support`` baskets hold both items. Pairs are formed directly
-only inside baskets of at most ``max_basket`` distinct items, which bounds the work of any one basket.
-Larger ("giant") baskets contribute in two ways that never enumerate their own pairs:
-
-1. for every pair already seen in a small basket, the giant baskets holding both items are found by
-   looking up each item's giant baskets (a join on the first item and a semi join on the second);
-2. pairs that occur together only in giant baskets must lie in the shared items of two giant
-   baskets; those shared items are found with a join on the item, and every pair inside them is
-   held by at least two baskets, so it belongs to the output anyway.
-
-Items held by fewer than ``min_support`` baskets cannot reach the support and are removed first.
-The largest basket is measured before planning (one aggregation returning one number); when no
-basket exceeds the bound, the plan is the plain self join within baskets.
+Pairs are formed by a join within baskets. A large basket is dealt into parts by item: every part pairs
+its own items with all of the basket's, so the parts run as separate tasks and each pair is still formed
+once per basket. Items held by too few baskets to reach the support are removed first.
 """
 
 from __future__ import annotations
@@ -20,59 +10,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_BASKET = 1000
-
-
-def _pairs_within(df: DataFrame, group: list[str]) -> DataFrame:
-    a = df.select(*group, F.col("item").alias("item_a"))
-    b = df.select(*group, F.col("item").alias("item_b"))
-    return a.join(b, group).where(F.col("item_a") < F.col("item_b"))
+PART_ITEMS = 256
 
 
-def pair_counts(baskets: DataFrame, min_support: int = 2, max_basket: int = MAX_BASKET) -> DataFrame:
+def pair_counts(baskets: DataFrame, min_support: int = 2, part_items: int = PART_ITEMS) -> DataFrame:
     """``item_a < item_b`` and ``n_baskets`` for pairs held by at least ``min_support`` baskets.
 
     ``baskets`` has columns ``basket`` and ``item``; repeats are ignored."""
     distinct = baskets.select("basket", "item").where(F.col("item").isNotNull()).distinct()
-    frequent = (
-        distinct.groupBy("item").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_support).select("item")
-    )
+    frequent = distinct.groupBy("item").agg(F.count("*").alias("n")).where(F.col("n") >= min_support).select("item")
     kept = distinct.join(frequent, "item", "left_semi")
-    sizes = kept.groupBy("basket").agg(F.count(F.lit(1)).alias("size"))
-    largest = sizes.agg(F.max("size")).first()[0]
-    if largest is None or largest <= max_basket:
-        pairs = _pairs_within(kept, ["basket"]).groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("n_baskets"))
-        return pairs.where(F.col("n_baskets") >= min_support)
-    tagged = kept.join(sizes, "basket")
-    small = tagged.where(F.col("size") <= max_basket).select("basket", "item")
-    giant = tagged.where(F.col("size") > max_basket).select("basket", "item")
-
-    in_small = _pairs_within(small, ["basket"]).groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("n_small"))
-
-    # 1. Giant baskets holding both items of a pair seen in a small basket.
-    giant_a = giant.select(F.col("basket").alias("g"), F.col("item").alias("item_a"))
-    giant_b = giant.select(F.col("basket").alias("g"), F.col("item").alias("item_b"))
-    seen = in_small.select("item_a", "item_b")
-    giant_of_seen = seen.join(giant_a, "item_a").join(giant_b, ["g", "item_b"], "left_semi").select("item_a", "item_b", "g")
-
-    # 2. Pairs inside the shared items of two giant baskets.
-    g1 = giant.select(F.col("basket").alias("g1"), "item")
-    g2 = giant.select(F.col("basket").alias("g2"), "item")
-    shared = g1.join(g2, "item").where(F.col("g1") < F.col("g2"))
-    inside = _pairs_within(shared, ["g1", "g2"])
-    giant_only = inside.select("item_a", "item_b", F.col("g1").alias("g")).unionByName(
-        inside.select("item_a", "item_b", F.col("g2").alias("g"))
-    )
-
-    in_giant = (
-        giant_of_seen.unionByName(giant_only)
-        .distinct()
-        .groupBy("item_a", "item_b")
-        .agg(F.count(F.lit(1)).alias("n_giant"))
-    )
-    total = in_small.join(in_giant, ["item_a", "item_b"], "full_outer").select(
-        "item_a",
-        "item_b",
-        (F.coalesce("n_small", F.lit(0)) + F.coalesce("n_giant", F.lit(0))).alias("n_baskets"),
-    )
-    return total.where(F.col("n_baskets") >= min_support)
+    parts = kept.groupBy("basket").agg(F.ceil(F.count("*") / part_items).cast("int").alias("parts"))
+    dealt = kept.join(parts, "basket")
+    own = dealt.select("basket", F.pmod(F.hash("item"), "parts").alias("part"), F.col("item").alias("item_a"))
+    every = dealt.select("basket", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.col("item").alias("item_b"))
+    pairs = own.join(every, ["basket", "part"]).where(F.col("item_a") < F.col("item_b"))
+    return pairs.groupBy("item_a", "item_b").agg(F.count("*").alias("n_baskets")).where(F.col("n_baskets") >= min_support)

@@ -184,11 +184,6 @@ def write_partitioned_fact(fact: DataFrame, lake: Lake, layer: str, table: str)
     return path
 
 
-def read_partitioned_fact(lake: Lake, layer: str, table: str, columns: list[str]) -> DataFrame:
-    """Read a table written by :func:`write_partitioned_fact` with its original column order."""
-    return lake.read(layer, table).select(*columns)
-
-
 COMMITS = "_commits"
 
 

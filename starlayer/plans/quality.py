@@ -18,7 +18,7 @@ from starlayer.operators.cleaning import HEX32_PATTERN
 from starlayer.plans import tables as T
 from starlayer.plans.commerce import Commerce, over_sources
 from starlayer.plans.silver import ORDER_TIMES, PRODUCT_MEASURES, SILVER_TABLES
-from starlayer.sources.raw import read_raw
+from starlayer.sources.raw import read_typed
 
 log = logging.getLogger(__name__)
 
@@ -78,7 +78,7 @@ def source_schema_check(spark: SparkSession, source_root: str, fmt: str = "parqu
 
     reports = run_in_order(
         [
-            (spec.name, (lambda spec=spec: schema_report(read_raw(spark, source_root, spec, fmt), spec.name, spec.columns)))
+            (spec.name, (lambda spec=spec: schema_report(read_typed(spark, source_root, spec, fmt), spec.name, spec.columns)))
             for spec in T.RAW_TABLES
         ],
         "schema check",
@@ -180,7 +180,7 @@ def _table_rules(name: str, raw: DataFrame) -> DataFrame:
     for c in AMOUNTS.get(name, ()):
         checks.append(("negative", c, parse_double(c) < 0))
     if name == "order_reviews":
-        checks.append(("bad_format", "review_id", F.col("review_id").isNotNull() & ~F.col("review_id").rlike(HEX32_PATTERN)))
+        checks.append(("bad_format", "review_id", ~F.coalesce(F.col("review_id").rlike(HEX32_PATTERN), F.lit(False))))
     keys = _key_values(name)
     flagged = raw.select(
         *[v.alias(f"__k_{k}") for k, v in keys.items()],
@@ -244,6 +244,7 @@ def quality_report_of(m: Commerce) -> DataFrame:
 
 # --- rejected rows -------------------------------------------------------------------------------
 
+COPIES_AT_ONCE = 1000
 QUARANTINED = ("order_headers", "order_items", "order_payments", "order_reviews")
 
 
@@ -287,10 +288,17 @@ def rejects_of(m: Commerce, name: str) -> DataFrame:
     )
     winners = variants.groupBy(*spec.key).agg(F.min("__rank").alias("__best"))
     judged = variants.join(winners, list(spec.key))
-    lost = F.when(F.col("__rank") == F.col("__best"), F.col("__n") - 1).otherwise(F.col("__n")).cast("int")
-    duplicates = judged.where(lost > 0).select(
-        F.lit("duplicate").alias("reason"), F.explode(F.array_repeat("__raw", lost)).alias("__raw")
+    lost = F.when(F.col("__rank") == F.col("__best"), F.col("__n") - 1).otherwise(F.col("__n"))
+    # Many copies of one row are dealt over tasks in portions before they are written out one by one.
+    portion = F.explode(F.sequence(F.lit(0).cast("long"), F.col("lost") - 1, F.lit(COPIES_AT_ONCE).cast("long"))).alias("from")
+    portions = (
+        judged.select("__rank", "__raw", lost.alias("lost"))
+        .where(F.col("lost") > 0)
+        .select("__rank", "__raw", "lost", portion)
+        .repartition("__rank", "from")
     )
+    copies = F.least(F.col("lost") - F.col("from"), F.lit(COPIES_AT_ONCE)).cast("int")
+    duplicates = portions.select(F.lit("duplicate").alias("reason"), F.explode(F.array_repeat("__raw", copies)).alias("__raw"))
     out = rejected.unionByName(duplicates)
     return out.select(F.lit(name).alias("table_name"), "reason", F.col("__raw").alias("raw"))
 

@@ -124,7 +124,7 @@ def _quality_parts() -> list[str]:
         parts.append(f"SELECT '{t}', 'negative', '{c}', count(*) FROM {t} WHERE ({_double(c)}) < 0")
     parts.append(
         "SELECT 'order_reviews', 'bad_format', 'review_id', count(*) FROM order_reviews "
-        "WHERE review_id IS NOT NULL AND NOT regexp_full_match(review_id, '[0-9a-f]{32}')"
+        "WHERE NOT coalesce(regexp_full_match(review_id, '[0-9a-f]{32}'), false)"
     )
     for child, ccol, parent, pcol in (
         ("order_items", "order_id", "silver_orders", "order_id"),

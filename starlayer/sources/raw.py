@@ -18,12 +18,19 @@ def as_text(df: DataFrame) -> DataFrame:
     return df.select(*[F.col(f"`{c}`").cast("string").alias(c) for c in df.columns])
 
 
-def read_raw(
+def read_typed(
     spark: SparkSession, root: str, spec: TableSpec, fmt: str = "parquet", path: str | None = None
 ) -> DataFrame:
-    """One raw table, all text. ``fmt`` is ``csv`` for header CSV exports or any format Spark reads.
+    """One raw table with the column types it was stored with. ``fmt`` is ``csv`` for header CSV exports or any format Spark reads.
     The table is read from ``<root>/<table>.<fmt>`` unless ``path`` names its file or folder."""
     path = path or raw_path(root, spec, fmt)
     if fmt == "csv":
         return read_csv(spark, path, multiline=spec.multiline)
-    return as_text(spark.read.format(fmt).load(path))
+    return spark.read.format(fmt).load(path)
+
+
+def read_raw(
+    spark: SparkSession, root: str, spec: TableSpec, fmt: str = "parquet", path: str | None = None
+) -> DataFrame:
+    """One raw table as in :func:`read_typed`, all text."""
+    return as_text(read_typed(spark, root, spec, fmt, path))

@@ -1,4 +1,4 @@
-"""Pair counts against brute force, with baskets far above the size bound."""
+"""Pair counts against brute force, with baskets in one part and in many."""
 
 from __future__ import annotations
 
@@ -20,8 +20,8 @@ def _brute(rows, min_support):
     return {p: n for p, n in counts.items() if n >= min_support}
 
 
-@pytest.mark.parametrize("max_basket", [2, 5, 1000])
-def test_pair_counts_match_brute_force(spark, max_basket):
+@pytest.mark.parametrize("part_items", [1, 5, 1000])
+def test_pair_counts_match_brute_force(spark, part_items):
     rng = random.Random(5)
     items = [f"i{k:02d}" for k in range(30)]
     rows = []
@@ -31,5 +31,5 @@ def test_pair_counts_match_brute_force(spark, max_basket):
     rows += [("b0", None), ("b1", rows[0][1])]
     df = spark.createDataFrame(rows, "basket string, item string")
     for support in (2, 3):
-        got = {(r.item_a, r.item_b): r.n_baskets for r in pair_counts(df, support, max_basket).collect()}
+        got = {(r.item_a, r.item_b): r.n_baskets for r in pair_counts(df, support, part_items).collect()}
         assert got == _brute(rows, support)

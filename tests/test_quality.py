@@ -49,3 +49,14 @@ def test_schema_check_fails_on_missing_column(spark, tmp_path):
     report = quality.source_schema_check(spark, str(tmp_path), strict=False)
     missing = report.where("status = 'missing'").collect()
     assert [(r.table_name, r.column_name, r.data_type) for r in missing] == [("sellers", "seller_state", None)]
+
+
+def test_schema_check_reports_stored_types(spark, tmp_path):
+    from starlayer.plans import quality, tables
+
+    for table in tables.RAW_TABLES:
+        cells = [f"CAST(1 AS DOUBLE) AS {c}" if c == "price" else f"'x' AS {c}" for c in table.columns]
+        spark.sql(f"SELECT {', '.join(cells)}").write.parquet(f"{tmp_path}/{table.name}.parquet")
+    types = {(r.table_name, r.column_name): r.data_type for r in quality.source_schema_check(spark, str(tmp_path)).collect()}
+    assert types["order_items", "price"] == "double"
+    assert types["order_items", "order_id"] == "string"

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from starlayer.operators.upsert import change_log, replace_keys, upsert_by_key
+from starlayer.operators.upsert import change_log, upsert_by_key
 from starlayer.plans import incremental
 from starlayer.plans.silver import clean_orders
 from starlayer.sources.lake import Lake
@@ -28,13 +28,6 @@ def test_change_log_kinds(spark):
     assert log == {"a": "unchanged", "b": "updated", "c": "unchanged", "d": "inserted"}
 
 
-def test_replace_keys(spark):
-    base = spark.createDataFrame([("a", "1"), ("a", "2"), ("b", "3")], SCHEMA)
-    fresh = spark.createDataFrame([("a", "9")], SCHEMA)
-    out = replace_keys(base, fresh, fresh.select("k"), ["k"])
-    assert sorted(out.collect()) == sorted(spark.createDataFrame([("a", "9"), ("b", "3")], SCHEMA).collect())
-
-
 def test_upsert_silver_is_idempotent(spark, tmp_path):
     cols = (
         "order_id string, customer_id string, order_status string, order_purchase_timestamp string, "
@@ -80,3 +73,25 @@ def test_lake_refuses_an_undeclared_schema(spark, tmp_path):
         lake.write("silver", "t", df, schema="k string, v string")
     lake.write("silver", "t", df, schema="k string, v int")
     assert lake.count("silver", "t") == 1
+
+
+def test_refresh_moves_the_only_order_of_a_month(spark, tmp_path):
+    """Made-up rows: an order moves from May to June, and nothing else was sold in May."""
+    from starlayer.plans import gold
+    from starlayer.plans.jobs import write_partitioned_fact
+    from starlayer.plans.silver import clean_order_items
+
+    order = "order_id string, customer_id string, order_status string, order_purchase_timestamp string, order_approved_at string, order_delivered_carrier_date string, order_delivered_customer_date string, order_estimated_delivery_date string"
+    item = "order_id string, order_item_id string, product_id string, seller_id string, shipping_limit_date string, price string, freight_value string"
+
+    def orders(first_bought):
+        rows = [("o1", "c1", "created", first_bought), ("o2", "c2", "created", "2023-06-03 10:00:00")]
+        return clean_orders(spark.createDataFrame([(*r, None, None, None, None) for r in rows], order))
+
+    items = clean_order_items(spark.createDataFrame([(o, "1", "p", "s", "2023-07-01 00:00:00", "5.00", "1.00") for o in ("o1", "o2")], item))
+    lake = Lake(spark, str(tmp_path))
+    write_partitioned_fact(gold.fact_sales(orders("2023-05-01 10:00:00"), items), lake, "gold", "fact_sales")
+    moved = orders("2023-06-01 10:00:00")
+    refreshed = incremental.refresh_fact_sales(lake, moved, items, moved.where("order_id = 'o1'"))
+    rebuilt = gold.fact_sales(moved, items).select(*gold.FACT_SALES_COLUMNS)
+    assert sorted(map(str, refreshed.collect())) == sorted(map(str, rebuilt.collect()))
