@@ -1,13 +1,15 @@
 """Silver and gold tables over a folder of raw sources, each written to the lake and read back.
 
 Each function takes ``(spark, source_root)``: it cleans or models the raw tables under
-``source_root``, writes the result to that source folder's lake (under the session's shared
-``spark.checkpoint.dir``), replacing any earlier version, and returns the written table. Silver
+``source_root``, writes the result to a new run folder of that source's lake (under the session's
+shared ``spark.checkpoint.dir``), so frames returned earlier stay readable, and returns the written table. Silver
 writes log rows read, rows before the key step and rows out.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,8 +22,8 @@ from starlayer.sources.workdir import lake_root
 
 
 def source_lake(spark: SparkSession, source_root: str) -> Lake:
-    """The lake that belongs to one folder of raw sources."""
-    return Lake(spark, lake_root(spark, source_root))
+    """A new run folder in the lake that belongs to one folder of raw sources."""
+    return Lake(spark, f"{lake_root(spark, source_root)}/runs/{uuid.uuid4().hex[:16]}")
 
 
 def _publish_silver(spark: SparkSession, source_root: str, name: str) -> DataFrame:

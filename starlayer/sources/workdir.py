@@ -39,7 +39,7 @@ def _digest(text: str) -> str:
 
 
 def lake_root(spark: SparkSession, source_root: str) -> str:
-    """Stable lake folder for one set of raw sources, so a rerun replaces the earlier tables."""
+    """Stable lake folder for one set of raw sources, which holds the runs over them."""
     source = source_root if "://" in source_root else os.path.abspath(source_root)
     return f"{shared_dir(spark)}/starlayer/lake-{_digest(source)}"
 

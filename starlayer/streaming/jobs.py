@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from starlayer.functions import cents, parse_double, parse_int, parse_timestamp
 from starlayer.functions.calendar import wall_clock_seconds
 from starlayer.operators.cleaning import HEX32_PATTERN, drop_null_keys, enforce_key
+from starlayer.plans import schemas
 from starlayer.plans import tables as T
 from starlayer.plans.silver import prepare_orders
 
@@ -90,91 +91,20 @@ def read_status_counts(spark: SparkSession, table: str) -> DataFrame:
 
 # --- upsert into silver orders -------------------------------------------------------------------
 
-MERGE_BUCKETS = 64
-
-
-def _bucket(df: DataFrame, buckets: int) -> DataFrame:
-    return df.withColumn("bucket", F.pmod(F.xxhash64(*T.ORDERS.key), F.lit(buckets)))
-
-
-def _manifests(spark: SparkSession, table: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(f"{table}/_manifest")
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-            raise
-        return None
-
-
-def _manifest_rows(spark: SparkSession, table: str, before: int | None = None) -> dict[int, int]:
-    """The newest committed manifest (optionally older than version ``before``) as
-    ``{bucket: batch_id}``. A manifest has at most one row per bucket, a fixed bound."""
-    manifests = _manifests(spark, table)
-    if manifests is None:
-        return {}
-    if before is not None:
-        manifests = manifests.where(F.col("version") < before)
-    newest = manifests.agg(F.max("version")).first()[0]
-    if newest is None:
-        return {}
-    return {r.bucket: r.batch_id for r in manifests.where(F.col("version") == newest).select("bucket", "batch_id").collect()}
-
-
-def _bucket_paths(table: str, entries: dict[int, int]) -> list[str]:
-    return [f"{table}/data/batch={batch}/bucket={bucket}" for bucket, batch in sorted(entries.items())]
-
-
-def merge_batch_into(spark: SparkSession, table: str, buckets: int = MERGE_BUCKETS) -> Callable:
-    """A ``foreachBatch`` function merging each batch of raw order rows into ``table``.
-
-    The table is a set of key-hash buckets. A batch is cleaned like silver, and only the buckets its
-    keys fall in are rebuilt: the current rows of those buckets plus the batch go through the silver
-    key step, so a stored row is replaced exactly when an incoming row wins the tie-break. Rebuilt
-    buckets are written under ``data/batch=<id>`` and nothing changes for readers until the batch's
-    manifest (bucket -> batch that holds its current rows, one small file) is written: that write is
-    the commit, so each batch becomes visible whole or not at all. A batch whose manifest exists is
-    skipped when replayed; one that stopped before its manifest is redone from the previous
-    manifest, which gives the same result. Only bucket numbers and the manifest (at most one row per
-    bucket) reach the driver.
-    """
-    key = list(T.ORDERS.key)
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        manifests = _manifests(spark, table)
-        if manifests is not None and manifests.where(F.col("version") == batch_id).limit(1).count():
-            return
-        previous = _manifest_rows(spark, table, before=batch_id)
-        incoming = _bucket(drop_null_keys(prepare_orders(batch), key), buckets)
-        touched = [r.bucket for r in incoming.select("bucket").distinct().collect()]
-        if not touched:
-            return
-        combined = incoming
-        paths = _bucket_paths(table, {b: previous[b] for b in touched if b in previous})
-        if paths:
-            stored = spark.read.option("basePath", f"{table}/data").parquet(*paths)
-            combined = stored.select(*incoming.columns).unionByName(incoming)
-        merged = _bucket(enforce_key(combined.drop("bucket"), key), buckets)
-        merged.write.mode("overwrite").partitionBy("bucket").parquet(f"{table}/data/batch={batch_id}")
-        entries = {**previous, **{b: batch_id for b in touched}}
-        spark.createDataFrame(sorted(entries.items()), "bucket int, batch_id long").coalesce(1).write.mode(
-            "overwrite"
-        ).parquet(f"{table}/_manifest/version={batch_id}")
-
-    return merge
-
-
 def start_order_upsert(raw: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    writer = raw.writeStream.foreachBatch(merge_batch_into(raw.sparkSession, table))
-    return _start(writer, checkpoint, available_now)
+    """Add each arriving batch of order rows, cleaned like silver, to ``table``.
+
+    Which row of a key stays does not depend on the order of arrival, so a batch rewrites no stored row:
+    :func:`read_upserted_orders` settles repeated keys. The file sink commits each batch in the table's own
+    log, so it becomes visible whole, and only once if it is replayed."""
+    rows = drop_null_keys(prepare_orders(raw), list(T.ORDERS.key))
+    return _start(rows.writeStream.format("parquet").outputMode("append"), checkpoint, available_now, table)
 
 
 def read_upserted_orders(spark: SparkSession, table: str) -> DataFrame:
-    """The merged orders as of the latest committed batch."""
-    entries = _manifest_rows(spark, table)
-    if not entries:
-        return spark.createDataFrame([], T.ORDERS.schema_ddl)
-    paths = _bucket_paths(table, entries)
-    return spark.read.option("basePath", f"{table}/data").parquet(*paths).select(*T.ORDERS.columns)
+    """The merged orders as of the latest committed batch, one row per key."""
+    rows = spark.read.schema(schemas.SILVER[T.ORDERS.name]).parquet(table)
+    return enforce_key(rows, list(T.ORDERS.key))
 
 
 # --- low score alerts ----------------------------------------------------------------------------
@@ -204,8 +134,9 @@ def start_low_score_alerts(
 # --- hourly revenue with a lateness allowance ----------------------------------------------------
 
 LATENESS = "2 days"
-# Longest gap between an order's purchase and an item's shipping limit that the join accepts.
-JOIN_HORIZON_DAYS = 60
+# An order and its items may arrive this far apart.
+ARRIVE_WITHIN_DAYS = 7
+SALES_FEED_SCHEMA = "order_id string, order_item_id string, product_id string, purchase timestamp_ntz, price double"
 
 
 def _event_time(ntz: str) -> Column:
@@ -214,62 +145,66 @@ def _event_time(ntz: str) -> Column:
     return F.timestamp_seconds(wall_clock_seconds(ntz))
 
 
-def hourly_revenue(
-    raw_orders: DataFrame,
-    raw_items: DataFrame,
-    lateness: str = LATENESS,
-    horizon_days: int = JOIN_HORIZON_DAYS,
-) -> DataFrame:
-    """Revenue per purchase hour from a stream of orders joined to a stream of their items.
-
-    Both streams carry event-time watermarks with the lateness allowance, and the join is bounded
-    in time (an item's shipping limit lies between its order's purchase and ``horizon_days``
-    after), so join state is dropped as the watermarks move. Spark delays the watermark after the
-    join by that horizon, because an item can still match an order until then: an hour is emitted,
-    final and exact, once the watermark has passed its end plus the horizon, and rows arriving more
-    than the allowance behind the latest event time are left out. Revenue sums finite,
-    non-negative prices exactly to the cent."""
-    orders = (
-        raw_orders.where(F.col("order_id").isNotNull())
-        .select(F.col("order_id").alias("o_order_id"), parse_timestamp("order_purchase_timestamp").alias("purchase"))
-        .where(F.col("purchase").isNotNull())
+def sales_feed(raw_orders: DataFrame, raw_items: DataFrame, within_days: int = ARRIVE_WITHIN_DAYS) -> DataFrame:
+    """Items with the purchase time of their order, from a stream of files of each.
+
+    The join waits for the other side by time of arrival (that of the file), whatever dates the rows
+    hold. Items whose order has not arrived after ``within_days`` come out with a NULL purchase time."""
+    wait = f"{within_days} days"
+    arrival = F.col("_metadata.file_modification_time")
+    orders = raw_orders.select(
+        F.col("order_id").alias("of_order"),
+        parse_timestamp("order_purchase_timestamp").alias("purchase"),
+        arrival.alias("order_arrival"),
+    ).withWatermark("order_arrival", wait)
+    items = raw_items.select(
+        "order_id", "order_item_id", "product_id", parse_double("price").alias("price"), arrival.alias("item_arrival")
+    ).withWatermark("item_arrival", wait)
+    span = F.expr(f"INTERVAL {within_days} DAYS")
+    together = (F.col("order_arrival") >= F.col("item_arrival") - span) & (F.col("order_arrival") <= F.col("item_arrival") + span)
+    joined = items.join(orders, (F.col("order_id") == F.col("of_order")) & together, "left_outer")
+    return joined.select("order_id", "order_item_id", "product_id", "purchase", "price")
+
+
+def start_sales_feed(
+    raw_orders: DataFrame, raw_items: DataFrame, table: str, checkpoint: str, available_now: bool = True
+) -> StreamingQuery:
+    writer = sales_feed(raw_orders, raw_items).writeStream.format("parquet").outputMode("append")
+    return _start(writer, checkpoint, available_now, table)
+
+
+def hourly_revenue(sales: DataFrame, lateness: str = LATENESS) -> DataFrame:
+    """Items and revenue per purchase hour from a stream of the sales feed.
+
+    An hour is emitted, final, once a purchase more than ``lateness`` after its end has been seen. Rows that
+    come later are left out here (Spark reports their number with the query's progress) and stay in the
+    feed. An item that is repeated counts once, at its
+    lowest price. Revenue sums finite, non-negative prices exactly to the cent."""
+    first = F.min("purchase")
+    hourly = (
+        sales.where(F.col("purchase").isNotNull() & (F.col("price") >= 0))
         .withColumn("purchase_time", _event_time("purchase"))
         .withWatermark("purchase_time", lateness)
-    )
-    items = (
-        raw_items.select("order_id", parse_timestamp("shipping_limit_date").alias("limit"), parse_double("price").alias("price"))
-        .where(F.col("limit").isNotNull() & (F.col("price") >= 0))
-        .withColumn("limit_time", _event_time("limit"))
-        .withWatermark("limit_time", lateness)
-    )
-    joined = orders.join(
-        items,
-        (F.col("o_order_id") == F.col("order_id"))
-        & (F.col("limit_time") >= F.col("purchase_time"))
-        & (F.col("limit_time") <= F.col("purchase_time") + F.make_dt_interval(days=F.lit(horizon_days))),
-        "inner",
-    )
-    first = F.min("purchase")
-    hourly = joined.groupBy(F.window("purchase_time", "1 hour").alias("hour")).agg(
-        F.make_timestamp_ntz(F.year(first), F.month(first), F.dayofmonth(first), F.hour(first), F.lit(0), F.lit(0)).alias(
-            "hour_start"
-        ),
-        F.count(F.lit(1)).alias("n_items"),
-        F.sum(cents("price")).cast("double").alias("revenue"),
+        .groupBy(F.window("purchase_time", "1 hour").alias("hour"), "order_id", "order_item_id", "product_id")
+        .agg(F.min("purchase").alias("purchase"), F.min("price").alias("price"))
+        .groupBy("hour")
+        .agg(
+            F.make_timestamp_ntz(F.year(first), F.month(first), F.dayofmonth(first), F.hour(first), F.lit(0), F.lit(0)).alias(
+                "hour_start"
+            ),
+            F.count(F.lit(1)).alias("n_items"),
+            F.sum(cents("price")).cast("double").alias("revenue"),
+        )
     )
     return hourly.select("hour_start", "n_items", "revenue")
 
 
 def start_hourly_revenue(
-    raw_orders: DataFrame,
-    raw_items: DataFrame,
-    table: str,
-    checkpoint: str,
-    available_now: bool = True,
-    horizon_days: int = JOIN_HORIZON_DAYS,
+    spark: SparkSession, feed: str, table: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    df = hourly_revenue(raw_orders, raw_items, horizon_days=horizon_days)
-    return _start(df.writeStream.format("parquet").outputMode("append"), checkpoint, available_now, table)
+    """Hourly revenue from the table that :func:`start_sales_feed` writes."""
+    sales = spark.readStream.schema(SALES_FEED_SCHEMA).parquet(feed)
+    return _start(hourly_revenue(sales).writeStream.format("parquet").outputMode("append"), checkpoint, available_now, table)
 
 
 # --- late arrivals -------------------------------------------------------------------------------
@@ -281,10 +216,10 @@ def flag_late_orders(state_root: str, lag_hours: float = LATE_AFTER_HOURS) -> Ca
     """A ``foreachBatch`` function flagging orders whose purchase time lags the latest purchase
     time seen before them by more than ``lag_hours``.
 
-    "Before" follows arrival order: earlier batches, then earlier input partitions of the batch,
-    then earlier rows of the same partition. Each input partition computes its own running maximum
-    (a window within the partition, so no task sees more than its split), the partitions' maxima
-    form a table with one row per partition, and the latest time of all earlier batches is one
+    "Before" follows arrival order: earlier batches, then earlier files of the batch (column ``arrival``:
+    time, path and start of the piece of a file), then earlier rows of the same piece. Each piece has its own
+    running maximum (a window within it, so no task sees more than its split), the pieces' maxima
+    form a table with one row per piece, and the latest time of all earlier batches is one
     number kept per batch id under ``state_root/state``. Flags go to ``state_root/flags``; a batch
     only reads the state of batches before it, so replaying it rewrites the same output."""
 
@@ -295,7 +230,7 @@ def flag_late_orders(state_root: str, lag_hours: float = LATE_AFTER_HOURS) -> Ca
             "order_id",
             "customer_id",
             parse_timestamp("order_purchase_timestamp").alias("purchase_time"),
-            F.spark_partition_id().alias("__part"),
+            F.col("arrival").alias("__part"),
             F.monotonically_increasing_id().alias("__pos"),
         )
         try:
@@ -339,4 +274,6 @@ def flag_late_orders(state_root: str, lag_hours: float = LATE_AFTER_HOURS) -> Ca
 
 
 def start_late_order_detection(raw: DataFrame, state_root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    return _start(raw.writeStream.foreachBatch(flag_late_orders(state_root)), checkpoint, available_now)
+    piece = [F.col(f"_metadata.{name}") for name in ("file_modification_time", "file_path", "file_block_start")]
+    arriving = raw.select("order_id", "customer_id", "order_purchase_timestamp", F.struct(*piece).alias("arrival"))
+    return _start(arriving.writeStream.foreachBatch(flag_late_orders(state_root)), checkpoint, available_now)

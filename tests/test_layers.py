@@ -5,6 +5,10 @@ from __future__ import annotations
 import pytest
 
 from starlayer.plans import layers, model_sql
+from starlayer.plans.commerce import Commerce
+from starlayer.plans.gold import FACT_SALES_COLUMNS
+from starlayer.plans.jobs import write_partitioned_fact
+from starlayer.sources.lake import Lake
 from tests.compare import assert_matches
 
 CASES = [
@@ -36,16 +40,20 @@ def test_matches_duckdb_sql(spark, data_dir, folder, query, sql):
     assert_matches(query(spark, src), src, sql)
 
 
-def test_partitioned_fact_reads_back_whole(spark, data_dir):
-    from starlayer.plans.commerce import Commerce
-    from starlayer.plans.gold import FACT_SALES_COLUMNS
-
+def test_partitioned_fact_reads_back_whole(spark, data_dir, tmp_path):
     src = f"{data_dir}/odd"
-    counts = layers.fact_sales_partitioned_write(spark, src)
-    lake = layers.source_lake(spark, src)
-    written = lake.read("gold", "fact_sales_by_month").select(*FACT_SALES_COLUMNS)
     fact = Commerce(spark, src).gold("fact_sales")
+    lake = Lake(spark, str(tmp_path / "lake"))
+    write_partitioned_fact(fact, lake, "gold", "fact_sales_by_month")
+    written = lake.read("gold", "fact_sales_by_month").select(*FACT_SALES_COLUMNS)
     assert written.schema.simpleString() == fact.schema.simpleString()
     assert written.exceptAll(fact).count() == 0 and fact.exceptAll(written).count() == 0
+    counts = layers.fact_sales_partitioned_write(spark, src)
     assert counts.agg({"n_rows": "sum"}).first()[0] == fact.count()
     assert counts.where("year IS NULL").count() == 1
+
+
+def test_a_second_run_leaves_the_first_result_readable(spark, data_dir):
+    first = layers.silver_sellers(spark, f"{data_dir}/odd")
+    second = layers.silver_sellers(spark, f"{data_dir}/odd")
+    assert first.exceptAll(second).count() == 0 and first.count() == second.count() > 0

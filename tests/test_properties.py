@@ -17,7 +17,8 @@ from starlayer.plans.commerce import Commerce
 from starlayer.plans.silver import SILVER_TABLES, clean_orders
 from starlayer.plans.tables import ORDERS
 from starlayer.sources.raw import as_text
-from starlayer.streaming.jobs import merge_batch_into, read_upserted_orders
+from starlayer.streaming.jobs import read_upserted_orders, start_order_upsert
+from starlayer.streaming.sources import export_stream
 
 
 def _same(a, b):
@@ -54,22 +55,16 @@ def test_parse_int_matches_its_rule(spark, texts):
     assert got == [_python_int(t) for t in texts]
 
 
-def test_streaming_merge_replay_changes_nothing(spark, data_dir, tmp_path):
+def test_merged_order_stream_equals_silver_whatever_the_batches(spark, data_dir, tmp_path):
     raw = spark.read.parquet(f"{data_dir}/odd/order_headers.parquet")
-    first, second = raw.where("order_purchase_timestamp < '2022-07'"), raw.where(
-        "order_purchase_timestamp IS NULL OR order_purchase_timestamp >= '2022-07'"
-    )
-    table = str(tmp_path / "orders")
-    merge = merge_batch_into(spark, table, buckets=8)
-    merge(first, 0)
-    merge(second, 1)
-    once = read_upserted_orders(spark, table).collect()
-    merge(second, 1)
-    assert sorted(read_upserted_orders(spark, table).collect()) == sorted(once)
-    assert _same(read_upserted_orders(spark, table), clean_orders(raw))
-    # Bucket data of a batch that never wrote its manifest is not visible.
-    raw.limit(3).write.parquet(f"{table}/data/batch=7/bucket=0")
-    assert _same(read_upserted_orders(spark, table), clean_orders(raw))
+    landing, table, checkpoint = (str(tmp_path / p) for p in ("landing", "orders", "checkpoint"))
+    for part in raw.randomSplit([0.5, 0.3, 0.2], seed=3):
+        part.write.mode("append").parquet(landing)
+        for _ in range(2):
+            start_order_upsert(export_stream(spark, landing, ORDERS), table, checkpoint).awaitTermination()
+    merged = read_upserted_orders(spark, table)
+    assert merged.schema.simpleString() == clean_orders(raw).schema.simpleString()
+    assert _same(merged, clean_orders(raw))
 
 
 LAZY_QUERIES = [

@@ -49,24 +49,36 @@ def test_hourly_revenue_matches_brute_force_for_closed_hours(spark, tmp_path):
     ]
     items = [
         [
+            ("1", "1", "p", "s", "2023-01-03 10:15:00", "10.10", "1"),
             ("1", "1", "p", "s", "2023-01-03 10:15:00", "10.10", "1"),
             ("1", "2", "p", "s", "2023-01-03 10:15:00", "n/a", "1"),
-            ("2", "1", "p", "s", "2023-01-03 10:45:00", "5.05", "1"),
+            ("2", "1", "p", "s", None, "5.05", "1"),
             ("3", "1", "p", "s", "2023-01-04 08:00:00", "-1.00", "1"),
         ],
         [("4", "1", "p", "s", "2023-01-07 09:00:00", "7.00", "1"), ("5", "1", "p", "s", "2023-01-11 12:00:00", "3.00", "1")],
         [("6", "1", "p", "s", "2023-01-22 10:00:00", "1.00", "1")],
     ]
     o_land, i_land = str(tmp_path / "orders"), str(tmp_path / "items")
-    table, ck = str(tmp_path / "hourly"), str(tmp_path / "ck")
+    feed, table = str(tmp_path / "sales"), str(tmp_path / "hourly")
     for o_rows, i_rows in zip(orders, items):
         spark.createDataFrame(o_rows, ORDER_COLS).coalesce(1).write.mode("append").parquet(o_land)
         spark.createDataFrame(i_rows, items_cols).coalesce(1).write.mode("append").parquet(i_land)
-        jobs.start_hourly_revenue(
-            export_stream(spark, o_land, T.ORDERS), export_stream(spark, i_land, T.ORDER_ITEMS), table, ck, horizon_days=3
-        ).awaitTermination()
+        streams = export_stream(spark, o_land, T.ORDERS), export_stream(spark, i_land, T.ORDER_ITEMS)
+        jobs.start_sales_feed(*streams, feed, str(tmp_path / "ck1")).awaitTermination()
+        jobs.start_hourly_revenue(spark, feed, table, str(tmp_path / "ck2")).awaitTermination()
     got = {(str(r.hour_start), r.n_items, r.revenue) for r in spark.read.parquet(table).collect()}
-    # Emitted: every hour whose end plus the three-day join horizon lies before the final watermark
-    # (latest event time minus two days, the smaller of the two streams: 2023-01-18 10:00); the
-    # item priced -1.00 and the one without a price are left out; 2023-01-20 is still open.
+    # Emitted: every hour that ended two days before the latest purchase. The repeated item counts once; the item
+    # priced -1.00 and the one without a price are left out.
     assert got == {("2023-01-01 10:00:00", 2, 15.15), ("2023-01-05 09:00:00", 1, 7.0), ("2023-01-09 12:00:00", 1, 3.0)}
+
+
+def test_late_orders_follow_the_time_of_files_not_their_size(spark, tmp_path):
+    # Made-up arrivals: a small file, then a larger one, read in one batch.
+    landing = str(tmp_path / "landing")
+    files = [[_order("1", "2023-01-01 10:00:00")], [_order(str(i), "2023-01-09 10:00:00") for i in range(2, 2000)]]
+    for rows in files:
+        spark.createDataFrame(rows, ORDER_COLS).coalesce(1).write.mode("append").parquet(landing)
+    stream = export_stream(spark, landing, T.ORDERS)
+    jobs.start_late_order_detection(stream, str(tmp_path / "late"), str(tmp_path / "ck")).awaitTermination()
+    flags = spark.read.parquet(str(tmp_path / "late/flags"))
+    assert flags.count() == 1999 and flags.where("is_late").count() == 0
