@@ -1,7 +1,7 @@
 """Command line: run a layer job or a report with the session from ``spark-submit`` / ``pyspark``.
 
-    python -m starlayer refresh --source EXPORTS --lake LAKE [--format csv]
-    python -m starlayer ingest|silver|gold --lake LAKE [--source EXPORTS] [--format csv]
+    python -m starlayer refresh --source EXPORTS --lake LAKE [--format csv] [--file TABLE=PATH ...] [--table-format orc]
+    python -m starlayer ingest|silver|gold --lake LAKE [--source EXPORTS] [the same options]
     python -m starlayer report NAME --source EXPORTS [--format parquet] [--output PATH]
 
 Reports read the raw exports directly; with ``--output`` the result is written as Parquet,
@@ -26,6 +26,8 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--source", help="folder of raw exports, one <table>.<format> per table")
     parser.add_argument("--lake", help="root folder of the lake")
     parser.add_argument("--format", default=None, help="format of the raw exports (csv for ingest jobs)")
+    parser.add_argument("--file", action="append", default=[], metavar="TABLE=PATH", help="an export that is not called <table>.<format>")
+    parser.add_argument("--table-format", default="parquet", help="format of the lake's tables")
     parser.add_argument("--output", help="where a report is written as Parquet")
     args = parser.parse_args(argv)
     logging.basicConfig(level=logging.INFO, format="%(asctime)s %(name)s %(levelname)s %(message)s")
@@ -42,15 +44,17 @@ def main(argv: list[str] | None = None) -> None:
             df.show(50, truncate=False)
         return
 
-    fmt = args.format or "csv"
+    if not all("=" in f for f in args.file):
+        parser.error("--file takes TABLE=PATH")
+    fmt, files = args.format or "csv", dict(f.split("=", 1) for f in args.file)
     if args.command == "refresh":
-        out = jobs.full_refresh(spark, args.source, args.lake, fmt)
-    elif args.command == "ingest":
-        out = jobs.ingest_bronze(spark, args.source, Lake(spark, args.lake), fmt)
-    elif args.command == "silver":
-        out = jobs.build_silver(spark, Lake(spark, args.lake))
+        out = jobs.full_refresh(spark, args.source, args.lake, fmt, files, args.table_format)
     else:
-        out = jobs.build_gold(spark, Lake(spark, args.lake))
+        lake = Lake(spark, args.lake, args.table_format)
+        if args.command == "ingest":
+            out = jobs.ingest_bronze(spark, args.source, lake, fmt, files)
+        else:
+            out = (jobs.build_silver if args.command == "silver" else jobs.build_gold)(spark, lake)
     out.show(50, truncate=False)
 
 

@@ -193,14 +193,17 @@ def full_refresh(
     lake_root: str,
     source_format: str = "csv",
     files: Mapping[str, str] | None = None,
+    table_format: str = "parquet",
 ) -> DataFrame:
     """Sources to bronze, silver and gold in a new run folder, then commit the run.
 
+    ``files`` names sources as in :func:`ingest_bronze`; tables are written in ``table_format``.
+
     Returns ``layer, table_name, row_count`` for the 24 tables written. A failure stops the run
     before its commit, so readers keep seeing the previous complete run.
     """
     run_id = f"{uuid.uuid4().hex[:16]}"
-    run = Lake(spark, f"{lake_root.rstrip('/')}/runs/{run_id}")
+    run = Lake(spark, f"{lake_root.rstrip('/')}/runs/{run_id}", table_format)
     bronze = ingest_bronze(spark, source_root, run, source_format, files).collect()
     silver = build_silver(spark, run).collect()
     gold = build_gold(spark, run).collect()
@@ -209,16 +212,17 @@ def full_refresh(
         + [("silver", r.table_name, r.rows_written) for r in silver]
         + [("gold", r.table_name, r.rows_written) for r in gold]
     )
-    commit = spark.createDataFrame([(run_id,)], "run_id string").withColumn("committed_at", F.current_timestamp())
+    commit = spark.createDataFrame([(run_id, table_format)], "run_id string, table_format string").withColumn("committed_at", F.current_timestamp())
     commit.coalesce(1).write.mode("append").parquet(f"{lake_root.rstrip('/')}/{COMMITS}")
     log.info("full refresh committed run %s", run_id)
     return spark.createDataFrame(rows, "layer string, table_name string, row_count bigint")
 
 
 def committed_lake(spark: SparkSession, lake_root: str) -> Lake:
-    """The lake of the latest committed full refresh under ``lake_root``."""
-    commits = spark.read.parquet(f"{lake_root.rstrip('/')}/{COMMITS}")
-    latest = commits.orderBy(F.col("committed_at").desc(), F.col("run_id").desc()).select("run_id").first()
+    """The lake of the latest committed full refresh under ``lake_root``, in the format it was written in."""
+    log_schema = "run_id string, table_format string, committed_at timestamp"
+    commits = spark.read.schema(log_schema).parquet(f"{lake_root.rstrip('/')}/{COMMITS}")
+    latest = commits.orderBy(F.col("committed_at").desc(), F.col("run_id").desc()).first()
     if latest is None:
         raise FileNotFoundError(f"no committed run under {lake_root}")
-    return Lake(spark, f"{lake_root.rstrip('/')}/runs/{latest.run_id}")
+    return Lake(spark, f"{lake_root.rstrip('/')}/runs/{latest.run_id}", latest.table_format or "parquet")

@@ -54,6 +54,20 @@ def test_command_line_report(spark, data_dir, tmp_path):
     assert spark.read.parquet(out).count() == reports.weekday_hour_heatmap(spark, f"{data_dir}/sf0.001").count()
 
 
+def test_command_line_refresh_in_another_format_from_named_files(spark, data_dir, tmp_path):
+    from starlayer.__main__ import main
+
+    root, sellers = str(tmp_path / "lake"), str(tmp_path / "exported sellers=1")
+    spark.read.parquet(f"{data_dir}/odd/sellers.parquet").limit(5).write.parquet(sellers)
+    options = ["--format", "parquet", "--file", f"sellers={sellers}", "--table-format", "orc"]
+    main(["refresh", "--source", f"{data_dir}/odd", "--lake", root, *options])
+    lake = jobs.committed_lake(spark, root)
+    assert lake.fmt == "orc" and lake.count("bronze", "sellers") == 5
+    stored, fact = lake.read("gold", "fact_sales"), layers.fact_sales(spark, f"{data_dir}/odd")
+    assert stored.schema.simpleString() == fact.schema.simpleString()
+    assert stored.exceptAll(fact).count() == 0 and stored.count() == fact.count()
+
+
 def test_ingest_with_named_export_files(spark, data_dir, tmp_path):
     from starlayer.plans.tables import RAW_TABLES
     from starlayer.sources.csv import write_csv
