@@ -59,6 +59,16 @@ def test_url_verdicts(spark):
     assert judge_urls(pages.limit(0), words.limit(0), bad, URL_RULES).count() == 0
 
 
+def test_rare_words_split_names_and_count(spark):
+    rows = [(i, f"http://{h}.com/") for i, h in enumerate(["freecasino", "casinofree", "garden", "books"])]
+    pages = spark.createDataFrame(rows, "page_id long, url string")
+    common = spark.range(60_000).select(F.translate(F.col("id").cast("string"), "0123456789", "qxzjvkwyhg").alias("word"), F.lit(5).cast("long").alias("n"))
+    words = common.unionByName(spark.createDataFrame([("free", 2), ("casino", 1)], "word string, n long"))
+    got = {r["page_id"]: r for r in judge_urls(pages, words, F.col("host").contains("casino"), URL_RULES).collect()}
+    assert got[0]["words"] == ["h:free", "h:casino", "h:com"]
+    assert [got[i]["verdict"] for i in range(4)] == ["block", "block", "allow", "allow"]
+
+
 def _share(df, condition, of):
     return df.where(of).agg(F.avg(F.expr(condition).cast("int"))).first()[0]
 
