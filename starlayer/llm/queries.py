@@ -15,7 +15,7 @@ from starlayer.llm.source_mixing import mixing_plan
 from starlayer.llm.token_files import read_documents, write_token_files
 from starlayer.llm.topk_search import exact_top_k
 from starlayer.llm.toxicity import toxicity_scores
-from starlayer.llm.url_filter import judge_urls, word_counts
+from starlayer.llm.url_filter import judge_urls, visible_text, word_counts
 from starlayer.sources.workdir import scratch_root
 
 TOKENIZER = "word_bpe_49k.json"
@@ -65,11 +65,11 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Allow or block for every page. Page titles tell the word splitter which words there are."""
+    """Allow or block for every page. The text of all pages tells the word splitter which words there are."""
     pages = _table(spark, folder, "pages")
-    titles = pages.select(F.regexp_extract("html", "<title>([^<]*)", 1).alias("title"))
+    texts = pages.select(visible_text(F.col("html")).alias("text"))
     unwanted = F.col("host").rlike("|".join(UNWANTED_HOST_WORDS))
-    return judge_urls(pages, word_counts(titles, "title"), F.when(F.col("host") != "", unwanted), URL_RULES)
+    return judge_urls(pages, word_counts(texts, "text"), F.when(F.col("host") != "", unwanted), URL_RULES)
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

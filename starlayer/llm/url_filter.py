@@ -85,6 +85,12 @@ class WordSplitter:
         return words[::-1]
 
 
+def visible_text(html: Column) -> Column:
+    """The text of a page without scripts, styles, comments, tags and character references."""
+    hidden = r"(?is)<(script|style)\b.*?(</\1\s*>|$)|<!--.*?(-->|$)|<[^>]*>|&#?\w+;"
+    return F.regexp_replace(html, hidden, " ")
+
+
 def word_counts(texts: DataFrame, column: str) -> DataFrame:
     """``word, n`` for the words of a text column: runs of letters, lower-cased."""
     words = F.explode(F.split(F.lower(F.col(column)), r"[^\p{L}]+")).alias("word")
@@ -106,6 +112,7 @@ def _names(host: str, path: str) -> Column:
 
 def _split_names(names: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """``name, parts``: the words of each distinct ``name``. Only the words that stand in a name are looked up for it."""
+    vocabulary = stored(vocabulary.select("word", "n"), "vocabulary")
     total = vocabulary.agg(F.sum("n")).first()[0] or 0
 
     @F.pandas_udf("array<string>")
@@ -116,7 +123,7 @@ def _split_names(names: DataFrame, vocabulary: DataFrame) -> DataFrame:
     def split(texts: pd.Series, words: pd.Series, counts: pd.Series) -> pd.Series:
         return pd.Series([WordSplitter(dict(zip(w, n)), total).split(t) for t, w, n in zip(texts, words, counts)])
 
-    found = names.select("name", F.explode(pieces("name")).alias("word")).join(vocabulary.select("word", "n"), "word", "left")
+    found = names.select("name", F.explode(pieces("name")).alias("word")).join(vocabulary, "word", "left")
     known = found.groupBy("name").agg(F.collect_list(F.when(F.col("n") > 0, F.struct("word", "n"))).alias("known"))
     return known.select("name", split("name", F.col("known.word"), F.col("known.n")).alias("parts"))
 

@@ -7,7 +7,7 @@ import random
 from pyspark.sql import functions as F
 
 from starlayer.llm.decontamination import benchmark_leaks, without_benchmark_leaks
-from starlayer.llm.queries import URL_RULES, document_quality, document_toxicity
+from starlayer.llm.queries import URL_RULES, document_quality, document_toxicity, url_verdicts
 from starlayer.llm.quote_threads import linked_conversations, quote_levels
 from starlayer.llm.site_quality import quality_scores
 from starlayer.llm.toxicity import toxicity_scores
@@ -69,6 +69,14 @@ def test_rare_words_split_names_and_count(spark):
     assert [got[i]["verdict"] for i in range(4)] == ["block", "block", "allow", "allow"]
 
 
+def test_words_of_whole_pages_split_names(spark, tmp_path):
+    html = "<title>Home</title><script>var freecasino = 1</script>" + "<p>A free game in a <b>casino</b>&nbsp;is free.</p>" * 50
+    pages = spark.createDataFrame([(1, "http://freecasino.com/", html), (2, "http://garden.com/", None)], "page_id long, url string, html string")
+    pages.write.parquet(f"{tmp_path}/pages.parquet")
+    words = {r["page_id"]: r["words"] for r in url_verdicts(spark, str(tmp_path)).collect()}
+    assert words == {1: ["h:free", "h:casino", "h:com"], 2: ["h:garden", "h:com"]}
+
+
 def _share(df, condition, of):
     return df.where(of).agg(F.avg(F.expr(condition).cast("int"))).first()[0]
 
