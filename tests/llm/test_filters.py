@@ -32,6 +32,20 @@ def test_benchmark_items_are_found(spark):
     assert benchmark_leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def test_partial_copies_of_benchmark_items(spark):
+    chance = random.Random(3)
+    prose = lambda n: " ".join("".join(chance.choices("abcdefgh", k=4)) for _ in range(n))
+    item, asked = prose(59).split(), prose(40).split()
+    rows = [(i, prose(200)) for i in range(20)]
+    rows += [(100, f"{prose(60)} {' '.join(item[:45])} {prose(60)}"), (101, f"{prose(60)} {' '.join(asked[:30])} {prose(60)}")]
+    rows += [(102, f"{prose(60)} {' '.join(asked[:30])} {prose(200)} {' '.join(asked[-24:])} {prose(60)}")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    items = [(0, " ".join(item), None), (1, " ".join(asked), " ".join(asked[-3:]))]
+    benchmark = spark.createDataFrame(items, "item_id long, text string, answer string")
+    found = {(r["doc_id"], r["item_id"], r["answered"]) for r in benchmark_leaks(docs, benchmark).collect()}
+    assert found == {(100, 0, None), (102, 1, True)}
+
+
 def test_words_in_names():
     splitter = WordSplitter({"free": 50, "casino": 20, "bonus": 30, "on": 90, "us": 80})
     assert splitter.split("freecasinobonus") == ["free", "casino", "bonus"]
