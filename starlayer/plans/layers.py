@@ -1,15 +1,13 @@
 """Silver and gold tables over a folder of raw sources, each written to the lake and read back.
 
 Each function takes ``(spark, source_root)``: it cleans or models the raw tables under
-``source_root``, writes the result to a new run folder of that source's lake (under the session's
-shared ``spark.checkpoint.dir``), so frames returned earlier stay readable, and returns the written table. Silver
-writes log rows read, rows before the key step and rows out.
+``source_root``, writes the result as a new version in that source's lake (under the session's shared
+``spark.checkpoint.dir``) and returns it. :func:`source_lake` reads the newest version of each table;
+frames returned earlier stay readable. Silver writes log rows read, rows before the key step and rows out.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,13 +15,13 @@ from starlayer.plans import gold as G
 from starlayer.plans import schemas
 from starlayer.plans.commerce import Commerce, over_sources
 from starlayer.plans.jobs import write_silver_table
-from starlayer.sources.lake import Lake
+from starlayer.sources.versions import VersionedLake
 from starlayer.sources.workdir import lake_root
 
 
-def source_lake(spark: SparkSession, source_root: str) -> Lake:
-    """A new run folder in the lake that belongs to one folder of raw sources."""
-    return Lake(spark, f"{lake_root(spark, source_root)}/runs/{uuid.uuid4().hex[:16]}")
+def source_lake(spark: SparkSession, source_root: str) -> VersionedLake:
+    """The lake that belongs to one folder of raw sources."""
+    return VersionedLake(spark, lake_root(spark, source_root))
 
 
 def _publish_silver(spark: SparkSession, source_root: str, name: str) -> DataFrame:
@@ -138,9 +136,8 @@ def fact_sales_partitioned_write(spark: SparkSession, source_root: str) -> DataF
     The rows are rebalanced on (year, month) before the write, which lets adaptive execution split a
     heavy month across several writers and merge light ones, instead of one task per month or one
     file per month per task. NULL year and month land in their own (default) partition."""
-    from starlayer.plans.jobs import write_partitioned_fact
 
     lake = source_lake(spark, source_root)
-    path = write_partitioned_fact(Commerce(spark, source_root).gold("fact_sales"), lake, "gold", "fact_sales_by_month")
-    written = spark.read.parquet(path)
-    return written.groupBy("year", "month").agg(F.count(F.lit(1)).alias("n_rows"))
+    fact = Commerce(spark, source_root).gold("fact_sales").hint("rebalance", "year", "month")
+    lake.write("gold", "fact_sales_by_month", fact, ["year", "month"], schemas.GOLD["fact_sales"])
+    return lake.read("gold", "fact_sales_by_month").groupBy("year", "month").agg(F.count(F.lit(1)).alias("n_rows"))

@@ -238,3 +238,14 @@ GROUP BY f.year, f.month, p.category"""
 FACT_SALES_PARTITIONED_WRITE_SQL = over_model(
     "SELECT year, month, count(*) AS n_rows FROM fact_sales GROUP BY year, month"
 )
+
+SALES_OVERVIEW_SQL = over_model("""SELECT f.order_id, f.order_item_id, f.customer_id, f.order_status, f.order_date, f.price,
+  p.category, c.state AS customer_state, s.state AS seller_state,
+  (SELECT CAST(sum(CAST(y.payment_value AS DECIMAL(18,2))) AS DOUBLE) FROM fact_payments y
+   WHERE y.order_id = f.order_id AND isfinite(y.payment_value)) AS paid_total,
+  (SELECT avg(r.review_score) FROM fact_reviews r WHERE r.order_id = f.order_id) AS avg_review_score
+FROM fact_sales f
+LEFT JOIN dim_products p ON p.product_id = f.product_id
+LEFT JOIN dim_sellers s ON s.seller_id = f.seller_id
+LEFT JOIN (SELECT * FROM dim_customers QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY customer_unique_id) = 1) c
+  ON c.customer_id = f.customer_id""")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from starlayer.operators.upsert import change_log, upsert_by_key
 from starlayer.plans import incremental
 from starlayer.plans.silver import clean_orders
-from starlayer.sources.lake import Lake
+from starlayer.sources.versions import VersionedLake
 
 SCHEMA = "k string, v string"
 
@@ -51,7 +51,7 @@ def test_upsert_silver_is_idempotent(spark, tmp_path):
         ],
         cols,
     )
-    lake = Lake(spark, str(tmp_path))
+    lake = VersionedLake(spark, str(tmp_path))
     lake.write("silver", "order_headers", clean_orders(first))
     merged = incremental.upsert_silver(lake, "order_headers", batch).collect()
     assert {(r.order_id, r.order_status) for r in merged} == {("o1", "delivered"), ("o2", "delivered"), ("o4", "created")}
@@ -65,7 +65,7 @@ def test_upsert_silver_is_idempotent(spark, tmp_path):
 def test_lake_refuses_an_undeclared_schema(spark, tmp_path):
     import pytest
 
-    from starlayer.sources.lake import SchemaMismatchError
+    from starlayer.sources.lake import Lake, SchemaMismatchError
 
     lake = Lake(spark, str(tmp_path))
     df = spark.createDataFrame([("a", 1)], "k string, v int")
@@ -78,7 +78,6 @@ def test_lake_refuses_an_undeclared_schema(spark, tmp_path):
 def test_refresh_moves_the_only_order_of_a_month(spark, tmp_path):
     """Made-up rows: an order moves from May to June, and nothing else was sold in May."""
     from starlayer.plans import gold
-    from starlayer.plans.jobs import write_partitioned_fact
     from starlayer.plans.silver import clean_order_items
 
     order = "order_id string, customer_id string, order_status string, order_purchase_timestamp string, order_approved_at string, order_delivered_carrier_date string, order_delivered_customer_date string, order_estimated_delivery_date string"
@@ -89,8 +88,8 @@ def test_refresh_moves_the_only_order_of_a_month(spark, tmp_path):
         return clean_orders(spark.createDataFrame([(*r, None, None, None, None) for r in rows], order))
 
     items = clean_order_items(spark.createDataFrame([(o, "1", "p", "s", "2023-07-01 00:00:00", "5.00", "1.00") for o in ("o1", "o2")], item))
-    lake = Lake(spark, str(tmp_path))
-    write_partitioned_fact(gold.fact_sales(orders("2023-05-01 10:00:00"), items), lake, "gold", "fact_sales")
+    lake = VersionedLake(spark, str(tmp_path))
+    lake.commit(incremental.stage_fact_sales(lake, gold.fact_sales(orders("2023-05-01 10:00:00"), items)))
     moved = orders("2023-06-01 10:00:00")
     refreshed = incremental.refresh_fact_sales(lake, moved, items, moved.where("order_id = 'o1'"))
     rebuilt = gold.fact_sales(moved, items).select(*gold.FACT_SALES_COLUMNS)
