@@ -15,6 +15,7 @@ from starlayer.plans import gold as G
 from starlayer.plans import schemas
 from starlayer.plans.commerce import Commerce, over_sources
 from starlayer.plans.jobs import write_silver_table
+from starlayer.plans.timelines import customer_addresses
 from starlayer.sources.versions import VersionedLake
 from starlayer.sources.workdir import lake_root
 
@@ -96,6 +97,13 @@ def fact_payments(spark: SparkSession, source_root: str) -> DataFrame:
     return _publish_gold(spark, source_root, "fact_payments")
 
 
+def customer_address_history(spark: SparkSession, source_root: str) -> DataFrame:
+    """Where each person lived, by zip prefix, and from when to when."""
+    lake = source_lake(spark, source_root)
+    lake.write("gold", "customer_address_history", customer_addresses(Commerce(spark, source_root)))
+    return lake.read("gold", "customer_address_history")
+
+
 def dim_dates(spark: SparkSession, source_root: str) -> DataFrame:
     return _publish_gold(spark, source_root, "dim_dates")
 

@@ -32,8 +32,8 @@ def _key(row):
 
 def duck_over(src: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    for t in RAW_TABLES:
-        con.execute(f"CREATE VIEW {t.name} AS SELECT * FROM read_parquet('{src}/{t.name}.parquet')")
+    for t in (*[spec.name for spec in RAW_TABLES], "events"):
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{src}/{t}.parquet')")
     return con
 
 
