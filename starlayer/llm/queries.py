@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlayer.llm.decontamination import benchmark_leaks
+from starlayer.llm.jaccard_join import similar_document_groups
 from starlayer.llm.line_dedup import without_repeated_lines
 from starlayer.llm.simhash import near_duplicate_groups
 from starlayer.llm.site_quality import quality_scores
@@ -64,6 +65,11 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicate_groups(_table(spark, folder, "documents"))
 
 
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Size and group of every document's set of five-word shingles, linked from a similarity of 0.8 on."""
+    return similar_document_groups(_table(spark, folder, "documents"))
+
+
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Allow or block for every page. The text of all pages tells the word splitter which words there are."""
     pages = _table(spark, folder, "pages")
