@@ -13,6 +13,7 @@ from starlayer.llm.line_dedup import without_repeated_lines
 from starlayer.llm.simhash import near_duplicate_groups
 from starlayer.llm.site_quality import quality_scores
 from starlayer.llm.source_mixing import mixing_plan
+from starlayer.llm.tokenizer_alignment import token_alignment
 from starlayer.llm.token_files import read_documents, write_token_files
 from starlayer.llm.topk_search import exact_top_k
 from starlayer.llm.toxicity import toxicity_scores
@@ -55,6 +56,12 @@ def token_sequences(spark: SparkSession, folder: str) -> DataFrame:
     return read_documents(index)
 
 
+def tokenizer_agreement(spark: SparkSession, folder: str) -> DataFrame:
+    """How a byte-level and a sentencepiece tokenizer divide every document, and how well their tokens agree."""
+    files = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.tiktoken", "piece_bpe_32k.model")]
+    return token_alignment(_table(spark, folder, "documents"), *files)
+
+
 def documents_with_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
     """The documents that hold a benchmark item, literally or paraphrased."""
     return benchmark_leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
