@@ -6,7 +6,7 @@ least one of these.
 
 - A short list gives all its pairs. A pair's shared entries are counted over all lists, and if the rest of
   both sets can't make up for those it doesn't share, the pair is dropped without a look at the sets.
-- In a long list every set is compared with one leader. Answers for the others follow from that: sets
+- In a long list every set is compared with one leader, the set with the fewest rarer shingles. Answers for the others follow from that: sets
   linked to the leader already hold together and are not compared with each other, and the overlap of two
   sets is bounded by their overlaps with the leader. Only what is still open after this is compared. There,
   lists are divided into blocks by size, and an entry visits only the blocks that its position leaves within
@@ -34,6 +34,8 @@ from starlayer.operators.graph import connected_components
 FREQUENT = 3
 #: Lists up to this length give all their pairs.
 SHORT_LIST = 16
+#: An odd number with its bits spread evenly: a shingle's hash is a polynomial in it with its words' hashes.
+_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _SET = "n int, high long, low long, frequent array<long>"
 
 
@@ -43,9 +45,12 @@ def shingle_set(text: str | None, words: int) -> np.ndarray:
     tokens = (text or "").encode("utf-8", "replace").lower().split()
     if not tokens:
         return np.empty(0, dtype=np.uint64)
-    width = min(words, len(tokens))
-    shingles = map(b" ".join, zip(*(tokens[i:] for i in range(width))))
-    return np.unique(np.frombuffer(b"".join(map(xxhash.xxh3_64_digest, shingles)), dtype=np.uint64))
+    hashes = np.frombuffer(b"".join(map(xxhash.xxh3_64_digest, tokens)), dtype=np.uint64)
+    width = min(words, len(hashes))
+    shingles = np.zeros(len(hashes) - width + 1, dtype=np.uint64)
+    for i in range(width):
+        shingles = shingles * _FACTOR + hashes[i : i + len(shingles)]
+    return np.unique(shingles)
 
 
 def _identity(shingles: np.ndarray) -> np.ndarray:
@@ -137,12 +142,14 @@ def _pairs_of_short_lists(short: DataFrame, long: DataFrame, percent: int) -> Da
     def side(name: str) -> DataFrame:
         return short.select("shingle", F.col("id").alias(name), F.col("n").alias(f"n_{name}"))
 
-    counted = side("x").join(side("y"), "shingle").where("x < y").groupBy("x", "y", "n_x", "n_y").agg(F.count(F.lit(1)).alias("shared"))
+    needed = _shared_needed(F.col("n_x"), F.col("n_y"), percent)
+    large_enough = F.least("n_x", "n_y") >= needed
+    counted = side("x").join(side("y"), "shingle").where(F.expr("x < y") & large_enough).groupBy("x", "y", "n_x", "n_y").agg(F.count(F.lit(1)).alias("shared"))
     # Entries in long lists are not counted; as many as the set has there may be shared as well.
     uncounted = long.groupBy(F.col("id").alias("x")).agg(F.count(F.lit(1)).alias("uncounted"))
     later = F.greatest(*[F.col(n) - _prefix_length(F.col(n), percent) for n in ("n_x", "n_y")])
     most = F.col("shared") + F.coalesce("uncounted", F.lit(0)) + later
-    return counted.join(uncounted, "x", "left").where(most >= _shared_needed(F.col("n_x"), F.col("n_y"), percent)).select("x", "y")
+    return counted.join(uncounted, "x", "left").where(most >= needed).select("x", "y")
 
 
 def _size_block(n: Column, percent: int) -> Column:
@@ -190,30 +197,31 @@ def similar_document_groups(docs: DataFrame, shingle_words: int = 5, percent: in
 
     lists = entries.groupBy("shingle").agg(F.min("id").alias("lowest"), F.max("id").alias("highest")).where("lowest < highest")
     shared = stored(entries.join(lists.select("shingle"), "shingle").distinct(), "shared-shingles")
-    lengths = stored(shared.groupBy("shingle").agg(F.count(F.lit(1)).alias("length"), F.min("id").alias("leader")), "shingle-lists")
+    lengths = stored(shared.groupBy("shingle").agg(F.count(F.lit(1)).alias("length"), F.min(F.struct("at", "id"))["id"].alias("leader")), "shingle-lists")
     short = shared.join(lengths.where(F.col("length") <= SHORT_LIST).select("shingle"), "shingle")
     long = stored(shared.join(lengths.where(F.col("length") > SHORT_LIST).select("shingle", "leader"), "shingle"), "long-lists")
 
     pairs = stored(_pairs_of_short_lists(short, long, percent), "short-list-pairs")
     ids = pairs.select(F.explode(F.array("x", "y")).alias("id")).union(long.select("id")).distinct()
     nodes = distinct.join(ids, distinct["high"] == ids["id"], "left_semi").select("node")
-    contents = stored(_contents(texts, bitmap_of(nodes), shingle_words).join(nodes, "node", "left_semi"), "set-contents")
+    contents = stored(_contents(texts, bitmap_of(nodes), shingle_words), "set-contents")
 
     led = long.where("id != leader").select(F.col("id").alias("x"), F.col("leader").alias("y"))
-    with_leader = stored(_compared(led, contents), "leader-overlaps")
-    links = stored(_links(_compared(pairs, contents), percent).union(_links(with_leader, percent)).distinct(), "set-links")
+    overlaps = stored(_compared(pairs.union(led), contents), "overlaps")
+    links = _links(overlaps, percent)
     groups = connected_components(distinct, links)
 
     if not long.isEmpty():
         group = stored(distinct.join(groups, "node").select(F.col("high").alias("id"), F.col("component").alias("group")), "set-groups")
-        overlap = with_leader.select(F.col("x").alias("id"), F.col("y").alias("leader"), F.col("shared").alias("overlap")).distinct()
+        overlap = overlaps.groupBy(F.col("x").alias("id"), F.col("y").alias("leader")).agg(F.max("shared").alias("overlap"))
         known = (
             long.join(overlap, ["id", "leader"], "left")
             .withColumn("overlap", F.coalesce("overlap", "n"))
             .join(group, "id")
             .join(group.select(F.col("id").alias("leader"), F.col("group").alias("leader_group")), "leader")
         )
-        more = stored(_links(_compared(_open_pairs(known, percent), contents), percent), "open-links")
+        unsettled = stored(_open_pairs(known, percent), "open-pairs")
+        more = stored(_links(_compared(unsettled, contents), percent), "open-links")
         if not more.isEmpty():
             groups = connected_components(distinct, links.union(more))
     component = distinct.join(groups, "node").select("high", "low", F.col("component").alias("component_id"))
