@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from starlayer.plans import baskets, baskets_sql, forecast, layers, timelines, timelines_sql
+from starlayer.plans import baskets, baskets_sql, forecast, layers, places, places_sql, timelines, timelines_sql, topics
 from starlayer.plans.commerce import Commerce
 from tests.compare import assert_matches
 
@@ -19,6 +19,7 @@ CASES = [
     (timelines.purchase_last_view, timelines_sql.PURCHASE_LAST_VIEW_SQL),
     (baskets.basket_size_distribution, baskets_sql.BASKET_SIZE_DISTRIBUTION_SQL),
     (baskets.seller_settlement, baskets_sql.SELLER_SETTLEMENT_SQL),
+    (places.nearest_sellers, places_sql.NEAREST_SELLERS_SQL),
 ]
 
 
@@ -60,6 +61,17 @@ def test_rules_equal_brute_force(spark):
     assert baskets.association_rules(frame.limit(0)).count() == 0
 
 
+def test_planted_themes_are_found(spark):
+    """Made-up comments of three themes with different scores."""
+    themes = {1: "atraso entrega correio demora prazo", 2: "produto errado troca cor tamanho", 5: "lindo adorei perfeito recomendo amei"}
+    rng = np.random.default_rng(5)
+    rows = [(" ".join(rng.choice(words.split(), 4)), score) for score, words in themes.items() for _ in range(60 * score)]
+    found = topics.comment_topics(spark.createDataFrame([*rows, (None, 3), ("", 3)], "text string, score int"), topics=3).collect()
+    assert [r.topic for r in found] == [1, 2, 3] and sum(r.n_reviews for r in found) == len(rows)
+    for row, score in zip(found, (5, 2, 1)):
+        assert set(row.words[:5]) == set(themes[score].split()) and row.avg_score == pytest.approx(score, abs=0.1)
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
 def test_forecast_beats_the_mean_of_the_past(spark, data_dir, folder):
     src = f"{data_dir}/{folder}"
