@@ -22,6 +22,9 @@ from starlayer.llm.tables import stored
 HASH_BUCKETS = 1 << 20
 #: A chi-squared value that about one in a million terms passes by chance, as many as there are buckets.
 LEAST_CHI_SQUARED = 24.0
+#: The model learns from at most this many labelled documents. Their ids take about a megabyte, so they can go to
+#: the documents instead of all documents' terms being shuffled to meet them.
+MOST_EXAMPLES = 50_000
 
 
 def hashed_terms(text: Column) -> Column:
@@ -84,10 +87,12 @@ def fit_toxicity(examples: DataFrame, most_terms: int = 1024, factors: int = 4,
     return ToxicityModel(terms, machine.fit(rows), 0.0)
 
 
-def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
+def toxicity_scores(docs: DataFrame, labels: DataFrame, most_examples: int = MOST_EXAMPLES) -> DataFrame:
     """``doc_id, score`` for every row of ``docs`` (``doc_id``, ``text``), learned from ``labels``
-    (``doc_id``, ``toxic``), joined to the documents by id. Only the text of a document enters its
+    (``doc_id``, ``toxic``), joined to the documents by id. Of more than ``most_examples`` labelled ids those with
+    the smallest hashes are learned from; an id with different labels counts as toxic. Only the text of a document enters its
     score; null and empty texts are scored as documents without any term."""
     terms = docs.select("doc_id", hashed_terms(F.col("text")).alias("terms"))
-    known = labels.select("doc_id", F.col("toxic").alias("label")).where(F.col("label").isin(0, 1)).dropDuplicates(["doc_id"])
-    return fit_toxicity(terms.join(known, "doc_id")).score(terms)
+    known = labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull()).groupBy("doc_id").agg(F.max("toxic").alias("label"))
+    known = stored(known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_examples), "toxicity-labels")
+    return fit_toxicity(terms.join(F.broadcast(known), "doc_id")).score(terms)
