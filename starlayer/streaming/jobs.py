@@ -22,7 +22,7 @@ from starlayer.plans import tables as T
 from starlayer.plans.silver import prepare_orders
 
 
-def _start(writer, checkpoint: str, available_now: bool, path: str | None = None) -> StreamingQuery:
+def start_writer(writer, checkpoint: str, available_now: bool, path: str | None = None) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start(path) if path is not None else writer.start()
@@ -35,7 +35,7 @@ def start_bronze_ingest(raw: DataFrame, table: str, checkpoint: str, available_n
     """Append arriving rows unchanged to a Parquet table. The file sink records each committed
     batch in the table's own log, so a restart never writes a batch twice and readers only see
     committed files."""
-    return _start(raw.writeStream.format("parquet").outputMode("append"), checkpoint, available_now, table)
+    return start_writer(raw.writeStream.format("parquet").outputMode("append"), checkpoint, available_now, table)
 
 
 # --- dedupe --------------------------------------------------------------------------------------
@@ -52,7 +52,7 @@ def deduplicated_orders(raw: DataFrame) -> DataFrame:
 
 def start_orders_dedupe(raw: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     df = deduplicated_orders(raw)
-    return _start(df.writeStream.format("parquet").outputMode("append"), checkpoint, available_now, table)
+    return start_writer(df.writeStream.format("parquet").outputMode("append"), checkpoint, available_now, table)
 
 
 # --- distinct orders per status ------------------------------------------------------------------
@@ -79,7 +79,7 @@ def start_status_counts(raw: DataFrame, table: str, checkpoint: str, available_n
         counts.coalesce(1).write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
 
     writer = status_counts(raw).writeStream.outputMode("complete").foreachBatch(publish)
-    return _start(writer, checkpoint, available_now)
+    return start_writer(writer, checkpoint, available_now)
 
 
 def read_status_counts(spark: SparkSession, table: str) -> DataFrame:
@@ -98,7 +98,7 @@ def start_order_upsert(raw: DataFrame, table: str, checkpoint: str, available_no
     :func:`read_upserted_orders` settles repeated keys. The file sink commits each batch in the table's own
     log, so it becomes visible whole, and only once if it is replayed."""
     rows = drop_null_keys(prepare_orders(raw), list(T.ORDERS.key))
-    return _start(rows.writeStream.format("parquet").outputMode("append"), checkpoint, available_now, table)
+    return start_writer(rows.writeStream.format("parquet").outputMode("append"), checkpoint, available_now, table)
 
 
 def read_upserted_orders(spark: SparkSession, table: str) -> DataFrame:
@@ -128,7 +128,7 @@ def start_low_score_alerts(
     raw_reviews: DataFrame, silver_orders: DataFrame, table: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
     df = low_score_alerts(raw_reviews, silver_orders)
-    return _start(df.writeStream.format("parquet").outputMode("append"), checkpoint, available_now, table)
+    return start_writer(df.writeStream.format("parquet").outputMode("append"), checkpoint, available_now, table)
 
 
 # --- hourly revenue with a lateness allowance ----------------------------------------------------
@@ -139,7 +139,7 @@ ARRIVE_WITHIN_DAYS = 7
 SALES_FEED_SCHEMA = "order_id string, order_item_id string, product_id string, purchase timestamp_ntz, price double"
 
 
-def _event_time(ntz: str) -> Column:
+def event_time(ntz: str) -> Column:
     """A wall-clock ``timestamp_ntz`` as the instant with the same UTC reading, so watermarks and
     hourly windows follow wall-clock hours whatever the session zone."""
     return F.timestamp_seconds(wall_clock_seconds(ntz))
@@ -170,7 +170,7 @@ def start_sales_feed(
     raw_orders: DataFrame, raw_items: DataFrame, table: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
     writer = sales_feed(raw_orders, raw_items).writeStream.format("parquet").outputMode("append")
-    return _start(writer, checkpoint, available_now, table)
+    return start_writer(writer, checkpoint, available_now, table)
 
 
 def hourly_revenue(sales: DataFrame, lateness: str = LATENESS) -> DataFrame:
@@ -183,7 +183,7 @@ def hourly_revenue(sales: DataFrame, lateness: str = LATENESS) -> DataFrame:
     first = F.min("purchase")
     hourly = (
         sales.where(F.col("purchase").isNotNull() & (F.col("price") >= 0))
-        .withColumn("purchase_time", _event_time("purchase"))
+        .withColumn("purchase_time", event_time("purchase"))
         .withWatermark("purchase_time", lateness)
         .groupBy(F.window("purchase_time", "1 hour").alias("hour"), "order_id", "order_item_id", "product_id")
         .agg(F.min("purchase").alias("purchase"), F.min("price").alias("price"))
@@ -204,7 +204,7 @@ def start_hourly_revenue(
 ) -> StreamingQuery:
     """Hourly revenue from the table that :func:`start_sales_feed` writes."""
     sales = spark.readStream.schema(SALES_FEED_SCHEMA).parquet(feed)
-    return _start(hourly_revenue(sales).writeStream.format("parquet").outputMode("append"), checkpoint, available_now, table)
+    return start_writer(hourly_revenue(sales).writeStream.format("parquet").outputMode("append"), checkpoint, available_now, table)
 
 
 # --- late arrivals -------------------------------------------------------------------------------
@@ -276,4 +276,4 @@ def flag_late_orders(state_root: str, lag_hours: float = LATE_AFTER_HOURS) -> Ca
 def start_late_order_detection(raw: DataFrame, state_root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     piece = [F.col(f"_metadata.{name}") for name in ("file_modification_time", "file_path", "file_block_start")]
     arriving = raw.select("order_id", "customer_id", "order_purchase_timestamp", F.struct(*piece).alias("arrival"))
-    return _start(arriving.writeStream.foreachBatch(flag_late_orders(state_root)), checkpoint, available_now)
+    return start_writer(arriving.writeStream.foreachBatch(flag_late_orders(state_root)), checkpoint, available_now)

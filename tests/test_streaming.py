@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import datetime
+
 from starlayer.plans import tables as T
-from starlayer.streaming import jobs
+from starlayer.streaming import jobs, overdue, sessions
 from starlayer.streaming.sources import export_stream
 
 ORDER_COLS = T.ORDERS.schema_ddl
@@ -82,3 +84,48 @@ def test_late_orders_follow_the_time_of_files_not_their_size(spark, tmp_path):
     jobs.start_late_order_detection(stream, str(tmp_path / "late"), str(tmp_path / "ck")).awaitTermination()
     flags = spark.read.parquet(str(tmp_path / "late/flags"))
     assert flags.count() == 1999 and flags.where("is_late").count() == 0
+
+
+def test_late_event_joins_two_visits(spark, tmp_path):
+    # Made-up events: the third file fills the gap between the first two visits of user 1.
+    landing, table, ck = (str(tmp_path / p) for p in ("landing", "events", "ck"))
+    files = [
+        [(1, "2024-01-01 00:00:00", 1, "view"), (2, "2024-01-01 07:59:59", 1, "purchase"), (None, "2024-01-01 01:00:00", 2, None)],
+        [(3, "2024-01-01 11:59:59", 1, "view"), (1, "2024-01-01 00:00:00", 1, "view"), (4, None, 1, "view"), (5, "2024-01-01", None, "view")],
+        [(2, "2024-01-01 03:59:59.999999", 1, "purchase"), (6, "2024-01-01 05:00:00", 2, "Purchase")],
+    ]
+    seen = []
+    for rows in files:
+        events = spark.createDataFrame(rows, "event_id long, ts string, user_id long, event_type string")
+        full = events.selectExpr("event_id", "CAST(ts AS timestamp_ntz) AS ts", "user_id", "event_type", "0D AS value", "'' AS props")
+        full.coalesce(1).write.mode("append").parquet(landing)
+        stream = spark.readStream.schema(sessions.EVENT_SCHEMA).parquet(landing)
+        sessions.start_event_sessions(stream, table, ck).awaitTermination()
+        visits = sessions.read_event_sessions(spark, table).orderBy("user_id", "session_start").collect()
+        seen.append([(r.user_id, f"{r.session_start:%H:%M}", f"{r.session_end:%H:%M}", r.n_events, r.n_purchases) for r in visits])
+    assert seen[0] == [(1, "00:00", "00:00", 1, 0), (1, "07:59", "07:59", 1, 1), (2, "01:00", "01:00", 0, 0)]
+    # Exactly four hours end a visit.
+    assert seen[1] == [seen[0][0], seen[0][1], (1, "11:59", "11:59", 1, 0), seen[0][2]]
+    assert seen[2] == [(1, "00:00", "07:59", 2, 1), (1, "11:59", "11:59", 1, 0), (2, "01:00", "01:00", 0, 0), (2, "05:00", "05:00", 1, 0)]
+
+
+def test_alert_when_the_promised_date_passes(spark, tmp_path):
+    # Made-up messages. Orders a to d are promised for 3 January and so due at the midnight that ends it.
+    day = datetime.date(2023, 1, 3)
+    batches = [
+        [(o, "placed", "2023-01-01 10:00:00", day) for o in "abcd"] + [("e", "placed", "2023-01-01 10:00:00", datetime.date(2022, 12, 1))],
+        [("a", "delivered", "2023-01-03 23:59:59", None), ("b", "delivered", "2023-01-04 00:00:00", None)],
+        [("f", "placed", "2023-01-04 00:00:00", datetime.date(2023, 1, 9))],
+        [("g", "placed", "2023-01-04 00:00:01", datetime.date(2023, 1, 4))],
+        [("c", "delivered", "2023-01-07 00:00:00", None)],
+    ]
+    landing, table, ck = (str(tmp_path / p) for p in ("landing", "alerts", "ck"))
+    seen = []
+    for rows in batches:
+        sent = spark.createDataFrame([(o, "x", e, at, d) for o, e, at, d in rows], "order_id string, customer_id string, event string, at string, promised_date date")
+        sent.selectExpr("order_id", "customer_id", "event", "CAST(at AS timestamp_ntz) AS at", "promised_date").coalesce(1).write.mode("append").parquet(landing)
+        stream = spark.readStream.schema(overdue.MESSAGE_SCHEMA).parquet(landing)
+        overdue.start_overdue_alerts(stream, table, ck).awaitTermination()
+        seen.append("".join(sorted(r.order_id for r in spark.read.parquet(table).collect())))
+    assert seen == ["e", "e", "e", "bcde", "bcdeg"]
+    assert spark.read.parquet(table).where("order_id = 'c'").first().promised_date == day
