@@ -1,10 +1,12 @@
 """Conversations rebuilt from quotations, as in mail and forum archives.
 
 A reply quotes what it answers with ``>`` in front of each line, ``>>`` for what that message had quoted,
-and so on. Passages (runs of lines of one quote level, up to an empty line) are normalised and hashed, and
-each quoted passage is joined to the latest earlier message that has it as its own words. The message with
-most of the passages of the outermost quote level that can be found is the parent. Following parents gives
-each message its conversation and its depth, and its text is kept without the quotes.
+and so on. Passages (runs of lines of one quote level, up to an empty line) are normalised and hashed, and so is
+each of their lines and sentences, since a reply often quotes only some of these or answers between them. Each
+quoted piece is joined to the latest earlier message that has it as its own words, and counts for that message
+with its number of words; a passage quoted whole thus counts twice, as a whole and in pieces. The message for which
+most counts, at the outermost quote level that can be found, is the parent. Following parents gives each message
+its conversation and its depth, and its text is kept without the quotes.
 
 A passage that a third of all messages share ("Thanks!") is a hot key. The search for the latest earlier
 message therefore works in blocks of the archive: within a block directly, across blocks on one row per
@@ -50,16 +52,24 @@ def _passages(text: Column) -> Column:
     return parsed(text)
 
 
-def _key(text: Column) -> Column:
-    return F.xxhash64(F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")))
+def _pieces(passage: Column) -> Column:
+    """A passage, its lines and its sentences, each as ``key`` and number of ``words``."""
+
+    def hashed(text: Column) -> Column:
+        plain = F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "))
+        known = F.when(plain == "", F.trim(text)).otherwise(plain)
+        return F.struct(F.xxhash64(known).alias("key"), F.size(F.split(plain, " ")).alias("words"))
+
+    parts = F.filter(F.split(passage, r"\n|(?<=[.!?])\s+"), lambda part: F.trim(part) != "")
+    return F.array_distinct(F.transform(F.concat(F.array(passage), parts), hashed))
 
 
 def _parents(passages: DataFrame) -> DataFrame:
     """``place, parent``: the message that each replying message answers. ``passages`` has ``place`` (of the
-    message in the archive), ``level`` and ``key``."""
+    message in the archive), ``level``, ``key`` and ``words``."""
     block = F.shiftright("place", BLOCK_BITS)
     own = F.when(F.col("level") == 0, F.col("place"))
-    marked = passages.select("place", "level", "key", block.alias("block"), own.alias("own"))
+    marked = passages.select("place", "level", "key", "words", block.alias("block"), own.alias("own"))
     earlier = Window.partitionBy("key").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     by_block = marked.groupBy("key", "block").agg(F.max("own").alias("last"), F.max("level").alias("quoted"))
     carried = by_block.withColumn("before", F.max("last").over(earlier)).where(F.col("quoted") > 0).select("key", "block", "before")
@@ -68,10 +78,10 @@ def _parents(passages: DataFrame) -> DataFrame:
         marked.withColumn("near", F.max("own").over(in_block))
         .where(F.col("level") > 0)
         .join(carried, ["key", "block"])
-        .select("place", "level", F.coalesce("near", "before").alias("parent"))
+        .select("place", "level", "words", F.coalesce("near", "before").alias("parent"))
         .where(F.col("parent").isNotNull())
     )
-    votes = found.groupBy("place", "level", "parent").agg(F.count("*").alias("n"))
+    votes = found.groupBy("place", "level", "parent").agg(F.sum("words").alias("n"))
     return votes.groupBy("place").agg(F.max_by("parent", F.struct(-F.col("level"), "n", "parent")).alias("parent"))
 
 
@@ -104,7 +114,7 @@ def linked_conversations(messages: DataFrame) -> DataFrame:
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     # The id rises from row to row and from partition to partition, and so gives the place in the archive.
     placed = stored(ordered.select(F.monotonically_increasing_id().alias("place"), "message_id", _passages(F.col("text")).alias("passages")), "messages")
-    passages = placed.select("place", F.explode("passages").alias("p")).select("place", "p.level", _key(F.col("p.text")).alias("key"))
+    passages = placed.select("place", F.explode("passages").alias("p")).select("place", "p.level", F.inline(_pieces(F.col("p.text"))))
     parents = stored(_parents(passages), "parents")
     threads = placed.join(_roots(parents), "place", "left").join(parents, "place", "left")
     ids = placed.select(F.col("place").alias("__place"), "message_id")

@@ -146,3 +146,21 @@ def test_threads(spark):
         ("g", "g", None, 0, ""),
     ]
     assert linked_conversations(messages.limit(0)).count() == 0
+
+
+def test_partial_quotes_find_their_message(spark):
+    """One line of a paragraph, one sentence of a line, and an answer between the quoted lines."""
+    rows = [
+        ("a", 1, "The train leaves at nine\nWe meet at the north gate\nBring warm shoes. And some tea."),
+        ("b", 2, "We meet at the south gate. Yes."),
+        ("c", 3, "> We meet at the north gate\n\nWhich one is that?"),
+        ("d", 4, "> And some tea.\n\nGreen or black?"),
+        ("e", 5, "> The train leaves at nine\nToo early.\n> We meet at the north gate\nFine."),
+        ("f", 6, "> Yes.\n> The train leaves at nine\n\nOnly one word of this is by the second writer."),
+        ("g", 7, "> :-)\n\nNobody smiled before."),
+        ("h", 8, "..."),
+    ]
+    messages = spark.createDataFrame(rows, "message_id string, sent int, text string")
+    got = {r["message_id"]: (r["parent_id"], r["text"]) for r in linked_conversations(messages).collect()}
+    assert {m: parent for m, (parent, _) in got.items()} == dict(a=None, b=None, c="a", d="a", e="a", f="a", g=None, h=None)
+    assert got["e"][1] == "Too early.\n\nFine."
