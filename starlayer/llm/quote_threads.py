@@ -52,24 +52,23 @@ def _passages(text: Column) -> Column:
     return parsed(text)
 
 
-def _pieces(passage: Column) -> Column:
-    """A passage, its lines and its sentences, each as ``key`` and number of ``words``."""
-
-    def hashed(text: Column) -> Column:
-        plain = F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "))
-        known = F.when(plain == "", F.trim(text)).otherwise(plain)
-        return F.struct(F.xxhash64(known).alias("key"), F.size(F.split(plain, " ")).alias("words"))
-
-    parts = F.filter(F.split(passage, r"\n|(?<=[.!?])\s+"), lambda part: F.trim(part) != "")
-    return F.array_distinct(F.transform(F.concat(F.array(passage), parts), hashed))
-
-
-def _parents(passages: DataFrame) -> DataFrame:
-    """``place, parent``: the message that each replying message answers. ``passages`` has ``place`` (of the
+def _pieces(placed: DataFrame) -> DataFrame:
+    """``place, level, key, words`` of every passage, and of its lines and sentences if it has several."""
+    passages = placed.select("place", F.explode("passages").alias("p")).select("place", "p.level", "p.text")
+    parts = F.filter(F.split("text", r"\n|(?<=[.!?])\s+"), lambda part: F.trim(part) != "")
+    several = F.when(F.size(parts) > 1, F.concat(F.array("text"), parts)).otherwise(F.array("text"))
+    plain = F.trim(F.regexp_replace(F.lower("piece"), r"[^\p{L}\p{N}]+", " "))
+    pieces = passages.select("place", "level", F.explode(several).alias("piece")).withColumn("plain", plain)
+    known = F.when(F.col("plain") == "", F.trim("piece")).otherwise(F.col("plain"))
+    return pieces.select("place", "level", F.xxhash64(known).alias("key"), F.size(F.split("plain", " ")).alias("words"))
+
+
+def _parents(pieces: DataFrame) -> DataFrame:
+    """``place, parent``: the message that each replying message answers. ``pieces`` has ``place`` (of the
     message in the archive), ``level``, ``key`` and ``words``."""
     block = F.shiftright("place", BLOCK_BITS)
     own = F.when(F.col("level") == 0, F.col("place"))
-    marked = passages.select("place", "level", "key", "words", block.alias("block"), own.alias("own"))
+    marked = pieces.select("place", "level", "key", "words", block.alias("block"), own.alias("own"))
     earlier = Window.partitionBy("key").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     by_block = marked.groupBy("key", "block").agg(F.max("own").alias("last"), F.max("level").alias("quoted"))
     carried = by_block.withColumn("before", F.max("last").over(earlier)).where(F.col("quoted") > 0).select("key", "block", "before")
@@ -114,8 +113,7 @@ def linked_conversations(messages: DataFrame) -> DataFrame:
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     # The id rises from row to row and from partition to partition, and so gives the place in the archive.
     placed = stored(ordered.select(F.monotonically_increasing_id().alias("place"), "message_id", _passages(F.col("text")).alias("passages")), "messages")
-    passages = placed.select("place", F.explode("passages").alias("p")).select("place", "p.level", F.inline(_pieces(F.col("p.text"))))
-    parents = stored(_parents(passages), "parents")
+    parents = stored(_parents(stored(_pieces(placed), "quoted-pieces")), "parents")
     threads = placed.join(_roots(parents), "place", "left").join(parents, "place", "left")
     ids = placed.select(F.col("place").alias("__place"), "message_id")
     root = ids.select(F.col("__place").alias("__root"), F.col("message_id").alias("conversation_id"))
