@@ -106,6 +106,18 @@ def _index(docs: DataFrame, frequent: np.ndarray, words: int, percent: int) -> D
     )
 
 
+def _in_lists(entries: DataFrame, lists: DataFrame) -> DataFrame:
+    """The entries whose shingle is in ``lists``. Most are in no other set; a bitmap drops nearly all of these
+    before the join moves anything."""
+    known = entries.sparkSession.sparkContext.broadcast(bitmap_of(lists))
+
+    @F.pandas_udf("boolean")
+    def listed(shingles: pd.Series) -> pd.Series:
+        return pd.Series(may_hold(known.value, shingles.to_numpy(dtype=np.int64).view(np.uint64)))
+
+    return entries.where(listed("shingle")).join(lists, "shingle")
+
+
 def _contents(docs: DataFrame, wanted: np.ndarray, words: int) -> DataFrame:
     """``node, id, n, shingles`` of the documents whose id may be in the bitmap ``wanted``."""
     known = docs.sparkSession.sparkContext.broadcast(wanted)
@@ -196,7 +208,7 @@ def similar_document_groups(docs: DataFrame, shingle_words: int = 5, percent: in
     entries = stored(_index(texts, frequent, shingle_words, percent), "shingle-index")
 
     lists = entries.groupBy("shingle").agg(F.min("id").alias("lowest"), F.max("id").alias("highest")).where("lowest < highest")
-    shared = stored(entries.join(lists.select("shingle"), "shingle").distinct(), "shared-shingles")
+    shared = stored(_in_lists(entries, stored(lists.select("shingle"), "several-sets")).distinct(), "shared-shingles")
     lengths = stored(shared.groupBy("shingle").agg(F.count(F.lit(1)).alias("length"), F.min(F.struct("at", "id"))["id"].alias("leader")), "shingle-lists")
     short = shared.join(lengths.where(F.col("length") <= SHORT_LIST).select("shingle"), "shingle")
     long = stored(shared.join(lengths.where(F.col("length") > SHORT_LIST).select("shingle", "leader"), "shingle"), "long-lists")
