@@ -1,4 +1,5 @@
-"""What held when: open orders per day, customers' addresses over time, and the view before a purchase.
+"""What held when: open orders per day, customers' addresses over time, the view before a purchase, and what was
+known about a seller at each purchase.
 
 These queries order events in time. One person or user can have any number of them, so no window runs
 over all rows of a key: rows are ordered within a day or an hour, and a short table with one row for
@@ -151,3 +152,57 @@ def last_view_before_purchase(events: DataFrame) -> DataFrame:
     return latest.select(
         "event_id", "user_id", F.col("ts").alias("purchase_time"), F.col("latest.event_id").alias("view_id"), F.col("latest.ts").alias("view_time")
     )
+
+
+def totals_before(changes: DataFrame, key: str, at: str, amounts: list[str]) -> DataFrame:
+    """``key, at`` and the sum of each of ``amounts`` over all earlier moments of the same key; one row for each
+    moment that ``changes`` has. Columns ``key`` and ``at`` are without NULLs."""
+    sums = [F.sum(a).alias(a) for a in amounts]
+    moments = changes.groupBy(key, at).agg(*sums).withColumn("__day", F.to_date(at))
+    in_day = Window.partitionBy(key, "__day").orderBy(at).rowsBetween(Window.unboundedPreceding, -1)
+    by_day = Window.partitionBy(key).orderBy("__day").rowsBetween(Window.unboundedPreceding, -1)
+    days = moments.groupBy(key, "__day").agg(*sums).select(key, "__day", *[F.sum(a).over(by_day).alias(f"__{a}") for a in amounts])
+    near = moments.select(key, at, "__day", *[F.sum(a).over(in_day).alias(a) for a in amounts])
+    none = F.lit(0)
+    return near.join(days, [key, "__day"]).select(key, at, *[(F.coalesce(a, none) + F.coalesce(f"__{a}", none)).alias(a) for a in amounts])
+
+
+def order_times(m: Commerce) -> DataFrame:
+    """Each purchased order once, with the times of its row with the smallest ``customer_id``."""
+    times = ["order_purchase_timestamp", "order_delivered_customer_date", "order_estimated_delivery_date"]
+    first = m.silver("order_headers").groupBy("order_id").agg(F.min_by(F.struct(*times), "customer_id").alias("t"))
+    return first.select("order_id", *[f"t.{c}" for c in times]).where(F.col(times[0]).isNotNull())
+
+
+@over_sources
+def seller_record_at_purchase(m: Commerce) -> DataFrame:
+    """For each order of a seller, what was known about the seller when it was purchased: earlier orders, how many
+    of them had arrived and how many of those late, and the mean score of the reviews answered by then.
+
+    Models that learn from these columns see nothing of the future. An order, its delivery and its reviews each
+    change the record at their own moment, but never before the purchase."""
+    bought, arrived = F.col("order_purchase_timestamp"), F.col("order_delivered_customer_date")
+    late = F.coalesce(date_of(arrived) > date_of("order_estimated_delivery_date"), F.lit(False))
+    sold = m.gold("fact_sales").where(F.col("seller_id").isNotNull()).select("seller_id", "order_id").distinct()
+    orders = sold.join(order_times(m), "order_id")
+    amounts = ["n_orders", "n_delivered", "n_late", "n_scores", "scores"]
+
+    def change(at: Column, **values: Column | int) -> Column:
+        return F.struct(at.alias("at"), *[F.lit(values.get(a, 0)).cast("long").alias(a) for a in amounts])
+
+    delivery = change(F.when(arrived.isNotNull(), F.greatest(bought, arrived)), n_delivered=1, n_late=late.cast("int"))
+    of_orders = orders.select("seller_id", F.inline(F.array(change(bought, n_orders=1), delivery)))
+    answered = m.silver("order_reviews").where("review_score IS NOT NULL AND review_answer_timestamp IS NOT NULL")
+    answered = answered.select("order_id", "review_score", "review_answer_timestamp")
+    review = change(F.greatest(bought, F.col("review_answer_timestamp")), n_scores=1, scores=F.col("review_score"))
+    of_reviews = orders.join(answered, "order_id").select("seller_id", F.inline(F.array(review)))
+    record = totals_before(of_orders.unionByName(of_reviews).where("at IS NOT NULL"), "seller_id", "at", amounts)
+    return orders.select("seller_id", "order_id", bought.alias("at")).join(record, ["seller_id", "at"]).select(
+        "seller_id",
+        "order_id",
+        F.col("at").alias("purchase_time"),
+        "n_orders",
+        "n_delivered",
+        "n_late",
+        F.when(F.col("n_scores") > 0, F.col("scores") / F.col("n_scores")).alias("avg_score"),
+    )

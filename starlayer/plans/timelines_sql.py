@@ -48,3 +48,22 @@ SELECT p.event_id, p.user_id, p.ts AS purchase_time, v.event_id AS view_id, v.ts
 FROM p LEFT JOIN LATERAL (
   SELECT event_id, ts FROM events e WHERE e.event_type = 'view' AND e.user_id = p.user_id AND e.ts < p.ts
   ORDER BY ts DESC, event_id DESC NULLS LAST LIMIT 1) v ON true"""
+
+
+SELLER_RECORD_AT_PURCHASE_SQL = over_model(
+    """WITH o AS (
+  SELECT order_id, order_purchase_timestamp AS t, order_delivered_customer_date AS d, order_estimated_delivery_date AS e
+  FROM silver_orders QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY customer_id) = 1
+), s AS (SELECT * FROM (SELECT DISTINCT seller_id, order_id FROM fact_sales) JOIN o USING (order_id) WHERE t IS NOT NULL),
+past AS (
+  SELECT a.seller_id, a.order_id, count(b.order_id) AS n_orders, count(b.order_id) FILTER (b.d < a.t) AS n_delivered,
+    count(b.order_id) FILTER (b.d < a.t AND CAST(b.d AS DATE) > CAST(b.e AS DATE)) AS n_late
+  FROM s a LEFT JOIN s b ON a.seller_id = b.seller_id AND b.t < a.t GROUP BY 1, 2
+), scored AS (
+  SELECT a.seller_id, a.order_id, avg(r.review_score) AS avg_score
+  FROM s a JOIN s b ON a.seller_id = b.seller_id AND b.t < a.t
+  JOIN silver_order_reviews r ON r.order_id = b.order_id AND r.review_answer_timestamp < a.t GROUP BY 1, 2
+)
+SELECT s.seller_id, s.order_id, s.t AS purchase_time, n_orders, n_delivered, n_late, avg_score
+FROM s JOIN past USING (seller_id, order_id) LEFT JOIN scored USING (seller_id, order_id)"""
+)

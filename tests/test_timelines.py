@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from starlayer.plans import baskets, baskets_sql, forecast, layers, places, places_sql, timelines, timelines_sql, topics
+from starlayer.plans import baskets, baskets_sql, forecast, layers, places, places_sql, promises, timelines, timelines_sql, topics
 from starlayer.plans.commerce import Commerce
 from tests.compare import assert_matches
 
@@ -17,6 +17,7 @@ CASES = [
     (timelines.daily_order_backlog, timelines_sql.DAILY_ORDER_BACKLOG_SQL),
     (layers.customer_address_history, timelines_sql.CUSTOMER_ADDRESS_HISTORY_SQL),
     (timelines.purchase_last_view, timelines_sql.PURCHASE_LAST_VIEW_SQL),
+    (timelines.seller_record_at_purchase, timelines_sql.SELLER_RECORD_AT_PURCHASE_SQL),
     (baskets.basket_size_distribution, baskets_sql.BASKET_SIZE_DISTRIBUTION_SQL),
     (baskets.seller_settlement, baskets_sql.SELLER_SETTLEMENT_SQL),
     (places.nearest_sellers, places_sql.NEAREST_SELLERS_SQL),
@@ -86,3 +87,18 @@ def test_forecast_beats_the_mean_of_the_past(spark, data_dir, folder):
     assert (rows["forecast_items"] >= 0).all() and np.isfinite(rows["forecast_items"]).all()
     error = (rows["forecast_items"] - rows["actual_items"]).abs().sum()
     assert error < sum(abs(means[c] - n) for c, n in zip(categories, rows["actual_items"]))
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_promises_are_kept_and_earlier_than_estimates(spark, data_dir, folder):
+    src = f"{data_dir}/{folder}"
+    orders = timelines.order_times(Commerce(spark, src)).where(F.col("order_purchase_timestamp") >= promises.CUTOFF)
+    promised = promises.delivery_promise_model(spark, src)
+    assert promised.where("promised_date IS NULL").count() == 0
+    assert promised.count() == promised.join(orders, "order_id").count() == orders.count()
+    bought, arrived, estimated = (F.to_date(f"order_{c}") for c in ("purchase_timestamp", "delivered_customer_date", "estimated_delivery_date"))
+    both = promised.join(orders, "order_id").where(arrived.isNotNull() & estimated.isNotNull())
+    kept, days, shop_days, earliest = both.select(
+        F.avg((arrived <= F.col("promised_date")).cast("int")), F.avg(F.date_diff("promised_date", bought)), F.avg(F.date_diff(estimated, bought)), F.min(F.date_diff("promised_date", bought))
+    ).first()
+    assert kept >= 0.9 and days < shop_days and earliest >= 0, (kept, days, shop_days)
