@@ -219,9 +219,9 @@ def flag_late_orders(state_root: str, lag_hours: float = LATE_AFTER_HOURS) -> Ca
     "Before" follows arrival order: earlier batches, then earlier files of the batch (column ``arrival``:
     time, path and start of the piece of a file), then earlier rows of the same piece. Each piece has its own
     running maximum (a window within it, so no task sees more than its split), the pieces' maxima
-    form a table with one row per piece, and the latest time of all earlier batches is one
+    form a table with one row per piece, and the latest time of a batch and all before it is one
     number kept per batch id under ``state_root/state``. Flags go to ``state_root/flags``; a batch
-    only reads the state of batches before it, so replaying it rewrites the same output."""
+    only reads the state of the batch before it, so replaying it rewrites the same output."""
 
     def flag(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -233,17 +233,8 @@ def flag_late_orders(state_root: str, lag_hours: float = LATE_AFTER_HOURS) -> Ca
             F.col("arrival").alias("__part"),
             F.monotonically_increasing_id().alias("__pos"),
         )
-        try:
-            seen = (
-                spark.read.parquet(f"{root}/state")
-                .where(F.col("batch_id") < batch_id)
-                .agg(F.max("latest"))
-                .first()[0]
-            )
-        except Exception as exc:
-            if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-                raise
-            seen = None
+        before = f"{root}/state/batch_id={batch_id - 1}"
+        seen = spark.read.schema("latest timestamp_ntz").parquet(before).first()[0] if batch_id > 0 else None
         within = Window.partitionBy("__part").orderBy("__pos").rowsBetween(Window.unboundedPreceding, -1)
         arrived = arrived.withColumn("__before_in_part", F.max("purchase_time").over(within))
         part_max = arrived.groupBy("__part").agg(F.max("purchase_time").alias("__part_max"))
