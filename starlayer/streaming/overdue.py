@@ -1,29 +1,25 @@
 """Alerts for orders whose promised date passes without a delivery.
 
-The stream tells when an order was placed and when it was delivered. Each open order keeps a timer that is set to
-the moment it is due, so the alert comes when the stream's time passes that moment, though nothing more is
-heard of the order.
+The stream tells when an order was placed and when it was delivered. Every batch compares all open orders with
+the latest time that it has heard of, so the alert comes when the stream's time passes the moment an order
+is due, though nothing more is heard of the order. Open orders are kept in a table, one version for each batch.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from starlayer.functions import date_of
-from starlayer.functions.calendar import wall_clock_seconds
 from starlayer.plans.timelines import awaited_orders
-from starlayer.streaming.jobs import event_time, start_writer
+from starlayer.streaming.jobs import start_writer
 
 MESSAGE_SCHEMA = "order_id string, customer_id string, event string, at timestamp_ntz, promised_date date"
-DAY_MS = 86_400_000
-#: Messages of one moment may come in different batches, so the stream's time stays this far behind the latest.
-_BEHIND_MS = 1
+ALERT_SCHEMA = "order_id string, customer_id string, promised_date date"
+_FOLLOWED_SCHEMA = f"{ALERT_SCHEMA}, delivered timestamp_ntz, alerted boolean, raised boolean"
 
 
 def order_messages(silver_orders: DataFrame) -> DataFrame:
@@ -42,60 +38,57 @@ def order_messages(silver_orders: DataFrame) -> DataFrame:
     return orders.select("order_id", "customer_id", F.inline(F.array(placed, delivered))).where(F.col("at").isNotNull())
 
 
-def _watch(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Follow one order. The state is ``(due, delivered, alerted)``, in milliseconds and -1 where not yet known;
-    it goes when the order was placed and delivered, or delivered in time."""
-    due, delivered, alerted = state.get if state.exists else (-1, -1, False)
-    latest = state.getCurrentWatermarkMs() + _BEHIND_MS
-    if not state.hasTimedOut:
-        for rows in batches:
-            placed = rows["event"] == "placed"
-            due = max([due, *rows.loc[placed, "due_ms"]])
-            times = [delivered] if delivered >= 0 else []
-            delivered = min([*times, *rows.loc[~placed, "at_ms"]], default=-1)
-            latest = max([latest, *rows["at_ms"]])
-    in_time = 0 <= delivered < due
-    if due >= 0 and not in_time and not alerted and (state.hasTimedOut or latest > due):
-        alerted = True
-        yield pd.DataFrame({"order_id": [key[0]], "customer_id": [key[1]], "due_ms": [due]})
-    if due >= 0 and delivered >= 0 and (in_time or alerted):
-        state.remove()
-        return
-    state.update((int(due), int(delivered), alerted))
-    if due >= 0 and not alerted:
-        state.setTimeoutTimestamp(int(due) - _BEHIND_MS)
-
-
-def overdue_alerts(messages: DataFrame) -> DataFrame:
-    """``order_id, customer_id, promised_date`` of every order with no delivery before the midnight that ends its
-    promised date, once the stream has a later message.
+def follow_orders(table: str, followed: str) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that writes the alerts of a batch to ``table`` and the orders still open after it
+    to ``followed``, each under the batch's id.
+
+    A batch reads only the version of the batch before it, so replaying it writes the same again. An order is
+    followed until it was placed and delivered, and either came in time or has had its alert."""
+
+    def follow(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        placed = F.col("event") == "placed"
+        heard = batch.select(
+            "order_id",
+            "customer_id",
+            F.when(placed, F.col("promised_date")).alias("promised_date"),
+            F.when(~placed, F.col("at")).alias("delivered"),
+            F.lit(False).alias("alerted"),
+        )
+        if batch_id > 0:
+            before = spark.read.schema(_FOLLOWED_SCHEMA).parquet(f"{followed}/batch_id={batch_id - 1}")
+            still_open = before.where(~F.col("alerted") | F.col("delivered").isNull())
+            heard = heard.unionByName(still_open.select(heard.columns))
+        orders = heard.groupBy("order_id", "customer_id").agg(
+            F.max("promised_date").alias("promised_date"), F.min("delivered").alias("delivered"), F.max("alerted").alias("alerted")
+        )
+        due = F.date_add("promised_date", 1).cast("timestamp_ntz")
+        in_time = F.coalesce(F.col("delivered") < due, F.lit(False))
+        overdue = F.coalesce(due < F.col("latest"), F.lit(False)) & ~in_time
+        now = (
+            orders.crossJoin(F.broadcast(batch.agg(F.max("at").alias("latest"))))
+            .where(~in_time)
+            .withColumn("raised", overdue & ~F.col("alerted"))
+            .withColumn("alerted", F.col("alerted") | F.col("raised"))
+        )
+        version = f"{followed}/batch_id={batch_id}"
+        now.select("order_id", "customer_id", "promised_date", "delivered", "alerted", "raised").write.mode("overwrite").parquet(version)
+        alerts = spark.read.schema(_FOLLOWED_SCHEMA).parquet(version).where("raised").select("order_id", "customer_id", "promised_date")
+        alerts.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
+
+    return follow
+
+
+def start_overdue_alerts(messages: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Append to ``table`` every order with no delivery before the midnight that ends its promised date, once the
+    stream has a later message. Each is written once (see :func:`read_overdue_alerts`).
 
     ``messages`` is a stream of :func:`order_messages` in order of time, each sent once. A later delivery
-    withdraws nothing."""
-
-    def ms(seconds: F.Column) -> F.Column:
-        return F.round(seconds * 1000).cast("long")
-
-    timed = messages.select(
-        "order_id",
-        "customer_id",
-        "event",
-        event_time("at").alias("time"),
-        ms(wall_clock_seconds("at")).alias("at_ms"),
-        ((F.unix_date("promised_date").cast("long") + 1) * DAY_MS).alias("due_ms"),
-    ).withWatermark("time", f"{_BEHIND_MS} milliseconds")
-    alerts = timed.groupBy("order_id", "customer_id").applyInPandasWithState(
-        _watch,
-        "order_id string, customer_id string, due_ms long",
-        "due long, delivered long, alerted boolean",
-        "append",
-        GroupStateTimeout.EventTimeTimeout,
-    )
-    promised = F.date_from_unix_date((F.col("due_ms") / DAY_MS - 1).cast("int"))
-    return alerts.select("order_id", "customer_id", promised.alias("promised_date"))
+    withdraws nothing. The open orders are kept beside the stream's progress, in ``checkpoint``."""
+    follow = follow_orders(table, f"{checkpoint}/open_orders")
+    return start_writer(messages.writeStream.foreachBatch(follow), checkpoint, available_now)
 
 
-def start_overdue_alerts(messages: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Append each alert once to ``table``."""
-    writer = overdue_alerts(messages).writeStream.format("parquet").outputMode("append")
-    return start_writer(writer, checkpoint, available_now, table)
+def read_overdue_alerts(spark: SparkSession, table: str) -> DataFrame:
+    """``order_id, customer_id, promised_date`` of all alerts in a table of :func:`start_overdue_alerts`."""
+    return spark.read.schema(ALERT_SCHEMA).parquet(table).select("order_id", "customer_id", "promised_date")

@@ -129,3 +129,16 @@ def test_alert_when_the_promised_date_passes(spark, tmp_path):
         seen.append("".join(sorted(r.order_id for r in spark.read.parquet(table).collect())))
     assert seen == ["e", "e", "e", "bcde", "bcdeg"]
     assert spark.read.parquet(table).where("order_id = 'c'").first().promised_date == day
+
+
+def test_a_repeated_batch_writes_the_same_alerts(spark, tmp_path):
+    # Made-up messages: 3000 orders are due before the second batch, and every third has come in time.
+    table, followed = str(tmp_path / "alerts"), str(tmp_path / "followed")
+    placed = spark.range(3000).selectExpr("CAST(id AS string) AS order_id", "'x' AS customer_id", "'placed' AS event", "TIMESTAMP_NTZ'2023-01-01' AS at", "DATE'2023-01-03' AS promised_date")
+    delivered = placed.where("order_id % 3 = 0").selectExpr("order_id", "customer_id", "'delivered' AS event", "TIMESTAMP_NTZ'2023-01-03 12:00:00' AS at", "NULL AS promised_date")
+    later = spark.sql("SELECT 'z' AS order_id, 'x' AS customer_id, 'placed' AS event, TIMESTAMP_NTZ'2023-02-01' AS at, DATE'2023-03-01' AS promised_date")
+    follow = overdue.follow_orders(table, followed)
+    for batch_id, batch in [(0, placed), (1, delivered.union(later)), (1, delivered.union(later)), (2, later.where("false"))]:
+        follow(batch, batch_id)
+    alerts = [int(r.order_id) for r in overdue.read_overdue_alerts(spark, table).collect()]
+    assert sorted(alerts) == [i for i in range(3000) if i % 3]
