@@ -66,3 +66,24 @@ def test_missing_and_repeated_ids(spark):
     got = similar_document_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted((r.doc_id or 0, r.component_id or 0) for r in got) == [(0, 0), (0, 0), (0, 1), (1, 1), (2, 2), (2, 2), (5, 2)]
     assert similar_document_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_repeated_shingles_are_found_in_packed_parts(spark, monkeypatch):
+    # Made-up hashes: each even number stands in two rows, far apart, and the others in one.
+    monkeypatch.setattr(jaccard_join, "_PACKED_AT_ONCE", 100)
+    factor = 0x1E3779B97F4A7C15
+    shingles = [i * factor % (1 << 63) for i in [*range(3000), *range(0, 3000, 2)]]
+    entries = spark.createDataFrame([(s, 1) for s in shingles], "shingle long, id long").repartition(3)
+    found = sorted(r.key for r in jaccard_join._repeated(entries).collect())
+    assert found == sorted(i * factor % (1 << 42) for i in range(0, 3000, 2))
+
+
+def test_copies_are_listed_once(spark, monkeypatch):
+    # Only one of a thousand equal texts enters the index.
+    sizes = []
+    index = jaccard_join._index
+    monkeypatch.setattr(jaccard_join, "_index", lambda *a: sizes.append(index(*a).where("n > 0").count()) or index(*a))
+    text = " ".join(f"w{i}" for i in range(24))
+    got = similar_document_groups(spark.range(5, 1005).selectExpr("id AS doc_id", f"'{text}' AS text")).collect()
+    assert {(r.n_shingles, r.component_id) for r in got} == {(20, 5)} and len(got) == 1000
+    assert sizes == [5]
