@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
+from starlayer.llm import decontamination
 from starlayer.llm.decontamination import benchmark_leaks, without_benchmark_leaks
 from starlayer.llm.queries import URL_RULES, document_quality, document_toxicity, url_verdicts
 from starlayer.llm.quote_threads import linked_conversations, quote_levels
@@ -32,6 +34,21 @@ def test_benchmark_items_are_found(spark):
     assert benchmark_leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def test_word_vectors_use_every_passage(spark):
+    # Made-up word numbers. The product over all documents equals that of one matrix with a row for each passage.
+    chance = np.random.default_rng(4)
+    texts = [chance.integers(0, 300, n).astype("<u4") for n in chance.integers(0, 400, 500)]
+    reduced = spark.createDataFrame([(t.tobytes(),) for t in texts], "words binary").repartition(3)
+    idf = chance.random(decontamination.BUCKETS).astype(np.float32) + 1
+    passages = [t[i : i + 32] for t in texts for i in range(0, len(t), 32)]
+    matrix = np.array([np.bincount(p[p > 0], minlength=300) for p in passages]) * idf[:300]
+    matrix /= np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), 1e-12)
+    right = chance.standard_normal((decontamination.BUCKETS, 5)).astype(np.float32)
+    product = decontamination._corpus_product(reduced, idf, right)
+    assert np.allclose(product[:300], matrix.T @ (matrix @ right[:300]), rtol=1e-3, atol=1e-2)
+    assert not product[300:].any()
+
+
 def test_partial_copies_of_benchmark_items(spark):
     chance = random.Random(3)
     prose = lambda n: " ".join("".join(chance.choices("abcdefgh", k=4)) for _ in range(n))
