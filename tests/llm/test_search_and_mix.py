@@ -4,15 +4,17 @@ from __future__ import annotations
 
 import os
 import random
+from pathlib import Path
 from zlib import crc32
 
 import numpy as np
+import pandas as pd
 import pytest
 from tokenizers import Tokenizer
 
 from starlayer.llm.queries import tokenizer_file
 from starlayer.llm.source_mixing import mixed, mixing_plan
-from starlayer.llm.token_files import TokenFile, read_documents, write_token_files
+from starlayer.llm.token_files import TokenFile, read_documents, word_encoder, write_token_files
 from starlayer.llm.topk_search import exact_top_k
 from starlayer.sources.workdir import scratch_root
 
@@ -99,6 +101,22 @@ def test_token_files_hold_what_the_tokenizer_gives(spark):
     assert not ids.flags.owndata
 
 
+def test_words_are_encoded_once_for_all_tasks_of_a_process():
+    definition = Path(tokenizer_file()).read_text(encoding="utf-8")
+    texts = pd.Series([f"shared words, number{i % 7}x\nÉté" for i in range(2500)] + [None, ""])
+    tokenizer = Tokenizer.from_str(definition)
+    expected = [np.array(tokenizer.encode(t or "", add_special_tokens=False).ids, "H").tobytes() for t in texts]
+    assert list(word_encoder(definition).encode(texts)) == expected
+    known = len(word_encoder(definition))
+    assert known >= 7
+    word_encoder(definition).tokenizer = None
+    try:
+        assert list(word_encoder(definition).encode(texts)) == expected
+        assert len(word_encoder(definition)) == known
+    finally:
+        word_encoder.cache_clear()
+
+
 def test_no_documents_to_encode(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert read_documents(write_token_files(empty, scratch_root(spark, "test-tokens"), tokenizer_file())).count() == 0
