@@ -60,6 +60,19 @@ def test_two_deliveries_equal_one_load(spark, halves, tmp_path):
     assert lake.current() == stored.current()
 
 
+def test_delivered_rows_are_written_once(spark, tmp_path):
+    lake = VersionedLake(spark, str(tmp_path / "lake"))
+    deliveries = [[("c1", "u1", "1", "a", "SP"), ("c2", "u2", "1", "a", "SP")], [("c2", "u2", "1", "b", "SP"), ("c3", "u3", "1", "b", "SP")]]
+    for number, rows in enumerate(deliveries):
+        incremental.take_in_delivery(lake, _export(spark, tmp_path / str(number), {"customers": rows}), "parquet")
+        tables = lake.current()
+        changes, silver = (set(tables[(layer, "customers")].portions.values()) for layer in ("changes", "silver"))
+        assert changes <= silver
+    cities = {r.customer_id: r.customer_city for r in lake.read("silver", "customers").collect()}
+    assert cities == {"c1": "a", "c2": "b", "c3": "b"}
+    assert lake.read("changes", "customers").count() == 2
+
+
 def test_a_translation_alone_updates_stored_products(spark, tmp_path):
     lake = VersionedLake(spark, str(tmp_path / "lake"))
     incremental.take_in_delivery(lake, _export(spark, tmp_path / "1", {"products": [PRODUCT]}), "parquet")
