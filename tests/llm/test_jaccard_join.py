@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 from itertools import combinations
 
+import pyarrow as pa
 import pytest
 
 from starlayer.llm import jaccard_join
@@ -87,3 +89,17 @@ def test_copies_are_listed_once(spark, monkeypatch):
     got = similar_document_groups(spark.range(5, 1005).selectExpr("id AS doc_id", f"'{text}' AS text")).collect()
     assert {(r.n_shingles, r.component_id) for r in got} == {(20, 5)} and len(got) == 1000
     assert sizes == [5]
+
+
+def test_a_batch_of_texts_takes_little_memory():
+    # Made-up texts of 5000 different words each, of which the first three are equal.
+    texts = [" ".join(f"{max(i, 2)}w{j}" for j in range(5004)) for i in range(200)]
+    batch = pa.array([*texts, None])
+    del texts
+    tracemalloc.start()
+    sets = jaccard_join.described_sets(batch, 5).to_pylist()
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert [s["n"] for s in sets] == [5000] * 200 + [0]
+    assert len({(s["high"], s["low"]) for s in sets}) == 199
+    assert peak < 12 * 5000 * 198
